@@ -318,3 +318,20 @@ SELECT tweet_id, subject, object, verb
 FROM (SELECT DISTINCT rk, tweet_id, subject, object, verb FROM triples)
 """
 )
+
+
+# --- SQL surface ----------------------------------------------------------------------
+
+def sql_extraction_functions(spark: SparkSession, data_dir: str, annotator: str = DEFAULT_ANNOTATOR) -> DataFrame:
+    """MONEY runs found through the SQL table function ``find_entity_runs``."""
+    from wordloom.functions.sql import register_entity_functions
+
+    register_entity_functions(spark)
+    _annotations(spark, data_dir, annotator).createOrReplaceTempView("annotations_for_sql")
+    return spark.sql(
+        "SELECT a.tweet_id, m.sentence_idx, m.start_token, m.end_token, m.match "
+        "FROM annotations_for_sql a, LATERAL find_entity_runs('MONEY', a.sentences) m"
+    )
+
+
+SQL_EXTRACTION_FUNCTIONS_SQL = ENTITY_MENTIONS_GROUPED_SQL.replace("'PERSON'", "'MONEY'")
