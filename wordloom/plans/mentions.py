@@ -224,8 +224,8 @@ def entity_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTITY_FIRST_SEEN_SQL = _WITH_RUNS + """,
 j AS (SELECT DISTINCT r.match, p.tweet_id, p.event_time, p.username FROM runs r JOIN posts p USING (tweet_id)
       WHERE r.entity_type = 'PERSON')
-SELECT match, min(event_time) AS first_seen, arg_min(tweet_id, (event_time, tweet_id)) AS tweet_id,
-       arg_min(username, (event_time, tweet_id)) AS username, count(*) AS posts
+SELECT match, min(event_time) AS first_seen, arg_min({'t': tweet_id, 'u': username}, (event_time, tweet_id)).t AS tweet_id,
+       arg_min({'t': tweet_id, 'u': username}, (event_time, tweet_id)).u AS username, count(*) AS posts
 FROM j GROUP BY match
 """
 
