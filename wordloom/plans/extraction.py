@@ -19,7 +19,7 @@ from wordloom.operators.graph_pattern import match_dependency_pattern, relations
 from wordloom.operators.relations import relations_by_verb as _relations_by_verb
 from wordloom.operators.token_pattern import match_token_pattern
 from wordloom.plans.io import save_and_reload
-from wordloom.sources.tables import DEFAULT_ANNOTATOR, read_annotations
+from wordloom.sources.tables import DEFAULT_ANNOTATOR, read_annotations, spread
 
 # --- shared DuckDB building blocks ------------------------------------------
 
@@ -58,7 +58,7 @@ runs AS (SELECT rk, tweet_id, sentence_idx, min(token_idx) AS start_token, max(t
 
 
 def _annotations(spark: SparkSession, data_dir: str, annotator: str) -> DataFrame:
-    return read_annotations(spark, data_dir, annotator).select("tweet_id", "sentences")
+    return spread(read_annotations(spark, data_dir, annotator).select("tweet_id", "sentences"))
 
 
 # --- entity tokens and runs ---------------------------------------------------
