@@ -65,4 +65,9 @@ def parse_dictionary_xml(xml: str | None) -> dict:
     return {"malformed": False, "is_dictionary": root.tag == "dictionary", "blocks": blocks}
 
 
-parse_dictionary = F.udf(parse_dictionary_xml, PARSED)
+def _parse(xml):
+    return parse_dictionary_xml(xml)
+
+
+# Wrapped without type hints: hints would make Spark look for an Arrow UDF.
+parse_dictionary = F.udf(_parse, PARSED)
