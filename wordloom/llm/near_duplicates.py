@@ -2,16 +2,17 @@
 
 A document's shingle set has a signature of :data:`COORDINATES` values; two sets
 agree on a coordinate as often as they overlap.  Documents are posted under their
-coordinate-value pairs.  Two documents that agree on at least ``MIN_AGREEING``
-coordinates share one of their first ``COORDINATES - MIN_AGREEING + 1`` pairs in
-any order that is the same for all, so only those are posted, the rarest first:
-long lists are skipped and only count when two documents met elsewhere.  Pairs
-with enough agreement are confirmed on their full shingle sets.
-
-Documents with equal sets form one class and are indexed once.  Within a list,
-members are compared with a leader instead of with each other; pairs of members
-are looked at later, and only where the confirmed links have not joined them yet.
-So a group of thousands of copies costs thousands of rows, not millions.
+coordinate-value pairs.  Two documents that agree on at least ``k`` coordinates
+share one of their first ``COORDINATES - k + 1`` pairs in any order that is the
+same for all, so only those are posted, the rarest first: long lists are skipped
+and only count when two documents met elsewhere.  Pairs with enough agreement are
+confirmed on their full shingle sets.
+
+Documents with equal sets form one class and are indexed once.  A list gives just
+enough links to hold those of its members together that agree, not all their pairs.
+The clusters that come of it are then searched exactly, with the full sets of their
+members at hand; large clusters are searched in pairs of blocks, so no task holds
+more than two blocks however many copies a text has.
 """
 
 from __future__ import annotations
@@ -28,16 +29,25 @@ from wordloom.llm import words
 from wordloom.llm.tables import free_name, text_bytes
 
 COORDINATES = 48
-MIN_AGREEING = 26  # sets with 80% in common agree on fewer than this once in 100,000 times
+# Members of a list this much alike are not looked at again once one of them led.
+ALIKE = 42
 # Counters that tell rare from frequent coordinate-value pairs; several pairs share one.
 COUNTERS = 1 << 20
 _SLICES = 64
+# Classes in one block of a cluster.
+BLOCK_CLASSES = 1000
 # Bits of the filter that picks the documents whose full sets are needed.
 FILTER_BITS = 1 << 26
 
 _FACTORS = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def least_agreement(coordinates: int, min_percent: int) -> int:
+    """Coordinates that sets of this overlap agree on, less 4.5 standard deviations: about one pair in 100,000 has fewer."""
+    share = min_percent / 100
+    return max(1, int(coordinates * share - 4.5 * (coordinates * share * (1 - share)) ** 0.5))
+
+
 def shingle_sets(column: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted hashes.
 
@@ -77,7 +87,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _describe(shingle_words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.small_batches(batches, 1):
             sizes, classes, signatures = [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))
@@ -123,9 +133,9 @@ def _frequencies(classes: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def _post(frequencies) -> Callable:
+def _post(frequencies, least: int) -> Callable:
     """Each class under its rarest coordinate-value pairs, with one byte of every coordinate."""
-    kept = COORDINATES - MIN_AGREEING + 1
+    kept = COORDINATES - least + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequencies.value
@@ -167,84 +177,91 @@ def _whole_lists(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Itera
         yield pa.Table.from_batches(held)
 
 
-def _sketches(table: pa.Table, column: int) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+def _hold_together(least: int) -> Callable:
+    """In each list, links that join any two members that agree on ``least`` coordinates.
 
+    One member after another leads its list and is linked with all that agree with it,
+    once for each group that is not joined yet.  Members much like the leader need not
+    lead any more: what agrees with them differs from the leader by little more, so the
+    leader asks for that much less agreement and has linked it already.
+    """
+    enough = max(1, least - (COORDINATES - ALIKE))
 
-def _meet_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In each list, link members to a leader that they agree with.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_lists(batches):
+            key, node = table.column(0).to_numpy(), table.column(1).to_numpy()
+            sketch = np.frombuffer(b"".join(table.column(2).to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            sizes = np.diff(np.append(starts, len(key)))
+            number, waiting, group = np.repeat(np.arange(len(starts)), sizes), np.repeat(sizes > 1, sizes), np.arange(len(key))
+            rows, leader = np.flatnonzero(waiting), np.zeros(len(starts), dtype=np.int64)
+            found: list[tuple[np.ndarray, np.ndarray]] = []
+            while len(rows):
+                first = rows[waiting[rows]][::-1]
+                leader[number[first]] = first  # the first of each list is written last and stays
+                lead = leader[number[rows]]
+                agreeing = (sketch[rows] == sketch[lead]).sum(axis=1)
+                waiting[rows[agreeing >= ALIKE]] = False
+                new = (agreeing >= enough) & (group[rows] != group[lead])
+                joined, at = np.unique(group[rows[new]], return_index=True)
+                found.append((joined, lead[new][at]))
+                becomes = np.arange(len(key))
+                becomes[joined] = group[lead[new][at]]
+                group[rows] = becomes[group[rows]]
+                unfinished = np.zeros(len(starts), dtype=bool)
+                unfinished[number[rows[waiting[rows]]]] = True
+                rows = rows[unfinished[number[rows]]]
+            if found:
+                member, lead = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(node[member]), pa.array(node[lead])], names=["src", "dst"])
 
-    The first member leads; members that do not agree with it choose a leader among
-    themselves, until none is left.  A leader is compared with the whole list.
-    """
-    for table in _whole_lists(batches):
-        key, node, sketch = table.column(0).to_numpy(), table.column(1).to_numpy(), _sketches(table, 2)
-        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        sizes = np.diff(np.append(starts, len(key)))
-        alone = np.repeat(sizes == 1, sizes)
-        rows = np.flatnonzero(~alone)
-        waiting = ~alone
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(rows):
-            first = rows[waiting[rows]]
-            lists, at = np.unique(key[first], return_index=True)
-            leader = first[at]
-            active = np.searchsorted(lists, key[rows])
-            inside = (active < len(lists)) & (lists[np.minimum(active, len(lists) - 1)] == key[rows])
-            rows, lead = rows[inside], leader[active[inside]]
-            agree = (sketch[rows] == sketch[lead]).sum(axis=1) >= MIN_AGREEING
-            linked = agree & (rows != lead)
-            found.append((rows[linked], lead[linked]))
-            waiting[rows[agree]] = False
-            left = np.unique(key[rows[waiting[rows]]])
-            place = np.searchsorted(left, key[rows])
-            rows = rows[(place < len(left)) & (left[np.minimum(place, len(left) - 1)] == key[rows])] if len(left) else rows[:0]
-        if found:
-            member, lead = (np.concatenate(x) for x in zip(*found, strict=True))
-            columns = [pa.array(key[member]), pa.array(node[member]), pa.array(node[lead]), _binary(sketch[member]), _binary(sketch[lead])]
-            yield pa.RecordBatch.from_arrays(columns, names=["pair", "class", "leader", "sketch", "leader_sketch"])
-
-
-def _meet_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In each list, all pairs that agree but lie in different components."""
-    for table in _whole_lists(batches):
-        key, node, part = (table.column(i).to_numpy() for i in range(3))
-        sketch = _sketches(table, 3)
-        step, rows, found = 1, np.arange(len(key) - 1), []
-        while len(rows):
-            rows = rows[rows + step < len(key)]
-            rows = rows[key[rows] == key[rows + step]]
-            other = rows[part[rows] != part[rows + step]]
-            agree = (sketch[other] == sketch[other + step]).sum(axis=1) >= MIN_AGREEING
-            found.append((node[other[agree]], node[(other + step)[agree]]))
-            step += 1
-        if found:
-            left, right = (np.concatenate(x) for x in zip(*found, strict=True))
-            pairs = np.unique(np.sort(np.stack([left, right], axis=1), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
+    return run
 
 
-def _full_sets(shingle_words: int, wanted) -> Callable:
+def exact_links(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets which overlap by ``min_percent``, directly or through others.
+
+    One set after another is marked and compared with all sets at once.
+    """
+    lengths = np.array([len(x) for x in sets])
+    _, place = np.unique(np.concatenate(sets), return_inverse=True)
+    offsets = np.cumsum(lengths) - lengths
+    marked, group, links = np.zeros(place.max() + 1, dtype=np.int32), np.arange(len(sets)), []
+    for k, (at, length) in enumerate(zip(offsets, lengths, strict=True)):
+        own = place[at : at + length]
+        marked[own] = 1
+        both = np.add.reduceat(marked[place], offsets)
+        marked[own] = 0
+        for other in np.flatnonzero((100 * both >= min_percent * (lengths + length - both)) & (group != group[k])):
+            if group[other] != group[k]:
+                links.append((k, int(other)))
+                group[group == group[other]] = group[k]
+        if (group == group[0]).all():
+            break
+    return links
+
+
+def _search_clusters(min_percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(np.frombuffer(wanted.value, dtype=np.uint8), bitorder="little").view(bool)
-        for batch in batches:
-            rows = [(class_of(s), s) for s in shingle_sets(batch.column(0), shingle_words) if len(s)]
-            rows = [(c, s.tobytes()) for c, s in rows if bits[c % FILTER_BITS]]
-            yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in rows], type=pa.int64()), pa.array([s for _, s in rows], type=pa.binary())], names=["class", "shingles"])
+        for table in _whole_lists(batches, rows=2000):
+            key, node, shingles = table.column(0).to_numpy(), table.column(1).to_numpy(), table.column(2).to_pylist()
+            starts, links = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])), []
+            for low, high in zip(starts, np.append(starts[1:], len(key)), strict=True):
+                if high - low > 1:
+                    links += [(node[low + a], node[low + b]) for a, b in exact_links([np.frombuffer(x, dtype=np.uint64) for x in shingles[low:high]], min_percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], type=pa.int64()) for k in (0, 1)], names=["src", "dst"])
 
     return run
 
 
-def _overlap(min_percent: int) -> Callable:
+def _full_sets(shingle_words: int, wanted) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                a, b = np.frombuffer(left, dtype=np.uint64), np.frombuffer(right, dtype=np.uint64)
-                place = np.searchsorted(b, a)
-                both = int((b[np.minimum(place, len(b) - 1)] == a).sum())
-                kept.append(100 * both >= min_percent * (len(a) + len(b) - both))
-            yield batch.select([0, 1]).filter(pa.array(kept, type=pa.bool_()))
+        bits = np.unpackbits(np.frombuffer(wanted.value, dtype=np.uint8), bitorder="little").view(bool)
+        for batch in words.small_batches(batches, 0):
+            rows = [(class_of(s), s) for s in shingle_sets(batch.column(0), shingle_words) if len(s)]
+            rows = [(c, s.tobytes()) for c, s in rows if bits[c % FILTER_BITS]]
+            columns = [pa.array([r[k] for r in rows], type=t) for k, t in enumerate((pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["class", "shingles"])
 
     return run
 
@@ -261,12 +278,6 @@ def _full_set_table(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> D
     return sets.groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    left, right = sets.toDF("src", "src_set"), sets.toDF("dst", "dst_set")
-    joined = pairs.join(left, "src").join(right, "dst").select("src", "dst", "src_set", "dst_set")
-    return joined.mapInArrow(_overlap(min_percent), "src bigint, dst bigint")
-
-
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -282,19 +293,19 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     rows = texts.select("doc_id", text_bytes()).mapInArrow(_describe(shingle_words), "doc_id bigint, n_shingles bigint, class bigint, signature binary").checkpoint()
     classes = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least_id"), F.first("signature").alias("signature")).checkpoint()
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(classes))
-    posted = classes.select("class", "signature").mapInArrow(_post(frequencies), "pair bigint, class bigint, sketch binary")
-    met = posted.repartition("pair").sortWithinPartitions("pair", "class").mapInArrow(_meet_leaders, "pair bigint, class bigint, leader bigint, sketch binary, leader_sketch binary").checkpoint()
-    nodes = met.select("class").union(met.select("leader")).distinct()
-    sets = _full_set_table(texts, nodes, shingle_words).checkpoint()
-    links = _confirm(met.select(F.col("leader").alias("src"), F.col("class").alias("dst")).distinct(), sets, min_percent).checkpoint()
+    least = least_agreement(COORDINATES, min_percent)
+    posted = classes.select("class", "signature").mapInArrow(_post(frequencies, least), "pair bigint, class bigint, sketch binary")
+    met = posted.repartition("pair").sortWithinPartitions("pair", "class").mapInArrow(_hold_together(least), "src bigint, dst bigint")
+    met = component_links(met)
+    clusters = met.select("node", "component").union(met.select("component", "component").distinct()).toDF("node", "cluster")
+    sizes = clusters.groupBy(F.col("cluster").alias("of")).agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    clusters = clusters.join(sizes, F.col("cluster") == F.col("of")).select("node", "cluster", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    clusters = clusters.select("node", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("part")).checkpoint()
+    sets = _full_set_table(texts, clusters.select(F.col("node").alias("class")), shingle_words)
+    parts = clusters.join(sets, F.col("node") == F.col("class")).select("part", "node", "shingles")
+    links = parts.repartition("part").sortWithinPartitions("part", "node").mapInArrow(_search_clusters(min_percent), "src bigint, dst bigint")
     joined = component_links(links)
-    members = met.select("pair", "class", "sketch").union(met.select("pair", "leader", "leader_sketch")).distinct()
-    members = members.join(joined, F.col("class") == F.col("node"), "left").select("pair", "class", F.coalesce("component", "class").alias("component"), "sketch")
-    split = members.groupBy(F.col("pair").alias("split")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = members.join(split, F.col("pair") == F.col("split"), "left_semi")
-    across = members.repartition("pair").sortWithinPartitions("pair", "class").mapInArrow(_meet_across, "src bigint, dst bigint").distinct()
-    more = _confirm(across, sets, min_percent)
-    joined = component_links(joined.toDF("src", "dst").union(more))
     labelled = classes.select("class", "least_id").join(joined, F.col("class") == F.col("node"), "left").select("class", "least_id", F.coalesce("component", "class").alias("component"))
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     labelled = labelled.join(least, "component").select(F.col("class").alias("of"), "component_id")
