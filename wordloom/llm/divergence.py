@@ -71,7 +71,7 @@ def repeated_words(hashes: np.ndarray, window: int = WINDOW) -> int:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     common = _common()
-    for batch in batches:
+    for batch in words.small_batches(batches, 2):
         text = batch.column(batch.num_columns - 1)
         data, offsets = words.text_buffers(text)
         exact, first = words.word_hashes(text, words.NOT_SPACE, lower=False)

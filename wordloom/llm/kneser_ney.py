@@ -30,9 +30,9 @@ from wordloom.session import fresh_dir
 START, END = (words.mix(np.array([x], dtype=np.uint64)) for x in (0xB0, 0xE0))
 # Words summed up at once by a counting task, looked up at once by a scoring task,
 # and bytes of text whose counts share one file.
-COUNT_WORDS = 3_000_000
-SCORE_WORDS = 1_000_000
-SHARD_BYTES = 24 << 20
+COUNT_WORDS = 1_500_000
+SCORE_WORDS = 500_000
+SHARD_BYTES = 12 << 20
 
 # Of each word: how often it occurs, after how many different words, how often any word
 # follows it, and how many words follow it once, twice, and more often.
@@ -101,9 +101,7 @@ def _count(shards: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in words.small_batches(batches, 0):
             parts.append(token_pairs(batch.column(0))[:2])
             size += len(parts[-1][0])
             if size >= COUNT_WORDS:
@@ -297,9 +295,7 @@ def _score(model: Model, text_at: int, keep_text: bool) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup, held, parts, size = Lookup(model), [], [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in words.small_batches(batches, text_at):
             held.append(batch)
             parts.append(token_pairs(batch.column(text_at)))
             size += len(parts[-1][0])

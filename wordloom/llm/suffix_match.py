@@ -215,7 +215,7 @@ def _search(broadcast, text_at: int, found_at: int | None, keep_text: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, parts, size = [], [], 0
-        for batch in batches:
+        for batch in words.small_batches(batches, text_at):
             parts.append(words.word_hashes(batch.column(text_at), words.ALPHANUMERIC))
             held.append(batch)
             size += len(parts[-1][0])

@@ -8,6 +8,8 @@ running sums, then mixed so that every bit depends on every byte.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,7 +20,7 @@ ALPHANUMERIC = (_ALL >= 0x80) | ((_ALL >= 0x30) & (_ALL <= 0x39)) | ((_ALL >= 0x
 _LOWER = np.where((_ALL >= 0x41) & (_ALL <= 0x5A), _ALL + 32, _ALL).astype(np.uint8)
 
 # Bytes hashed in one go; a longer text is cut between two words.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -69,6 +71,20 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text_at: int, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have at most ``most`` bytes, or one text.
+
+    Spark cuts batches by rows; what a task holds should depend on bytes.
+    """
+    for batch in batches:
+        offsets, low = text_buffers(batch.column(text_at))[1], 0
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + most, side="right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
+        pa.default_memory_pool().release_unused()
+
+
 def word_hashes(column: pa.Array, in_word: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and the n + 1 offsets of each text's words.
 
