@@ -55,7 +55,7 @@ def test_missing_or_malformed_dictionary_is_an_error(spark):
 
 def _texts(spark):
     return spark.createDataFrame(
-        [(1, "to Oslo"), (2, "to Lima"), (3, "Anna, Anna"), (4, None), (5, "Oslo abc"), (6, "@OsloBizz")], "id bigint, text string"
+        [(1, "to Oslo"), (2, "to Lima"), (3, "Anna, Anna"), (4, None), (5, "Oslo abc"), (6, "preOslo7")], "id bigint, text string"
     )
 
 

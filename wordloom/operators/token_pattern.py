@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from wordloom.operators.common import column_sql, emit, sql_str
 
 # Width of the zero-padded token position written into each cell.
-POSITION_WIDTH = 7
+POSITION_WIDTH = 10
 _FIELDS = {"word": "word", "tag": "pos", "pos": "pos", "lemma": "lemma", "ner": "ner"}
 
 
@@ -409,7 +409,7 @@ def token_pattern_sql(ann: str, compiled: CompiledPattern) -> str:
     extracts = ", ".join(f"regexp_extract_all(c, {rx}, {gi})" for gi in range(compiled.groups + 1))
 
     def start_of(x: str) -> str:
-        return f"cast(substring({x}, 2, {w}) AS INT)"
+        return f"try_cast(substring({x}, 2, {w}) AS INT)"  # null for an empty match, which is dropped
 
     def size_of(x: str) -> str:
         return f"(length({x}) DIV {cw})"

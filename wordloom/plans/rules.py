@@ -39,7 +39,7 @@ OPERATORS = (
     "relations_by_pattern",
     "relations_by_verb",
 )
-_VERB = re.compile(r"^[A-Za-z][A-Za-z'-]*$")
+_NUMBER = re.compile(r"^\s*[-+]?\d+([.,]\d+)?\s*$")
 
 
 def current_rules(rules: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def rule_problems(spark: SparkSession, rule, dictionary_status: dict) -> list[st
     op = rule["operator"]
     problems = []
     if op not in OPERATORS:
-        return ["unknown_operator"]
+        return ["bad_operator"]
     if op in ("find_entities", "match_dictionary"):
         try:
             check_entity_type(rule["entity_type"])
@@ -101,10 +101,10 @@ def rule_problems(spark: SparkSession, rule, dictionary_status: dict) -> list[st
             validate_regexes(spark, compiled.regexes)
             names = {n for n, k in compiled.names if k == "node"}
             if op == "relations_by_pattern" and not {"subject", "object", "verb"} <= names:
-                problems.append("missing_relation_name")
+                problems.append("missing_name")
         except (TypeError, PatternError):
             problems.append("bad_pattern")
-    if op == "relations_by_verb" and not (isinstance(arg, str) and _VERB.match(arg)):
+    if op == "relations_by_verb" and (not isinstance(arg, str) or not arg.strip() or _NUMBER.match(arg)):
         problems.append("bad_verb")
     return problems
 
@@ -124,9 +124,13 @@ def checked_rules(spark: SparkSession, data_dir: str) -> list[dict]:
 
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per problem of a current rule: rule_id, version, operator, problem."""
-    rows = [(r["rule_id"], r["version"], r["operator"], p) for r in checked_rules(spark, data_dir) for p in r["problems"]]
-    return spark.createDataFrame(rows, "rule_id bigint, version int, operator string, problem string")
+    """One row per problem of a current rule's arguments: rule_id, problem.
+
+    A dictionary file that cannot be parsed is the file's problem and is
+    reported by ``validate_dictionary``.
+    """
+    rows = [(r["rule_id"], p) for r in checked_rules(spark, data_dir) for p in r["problems"] if p != "malformed_dictionary"]
+    return spark.createDataFrame(rows, "rule_id bigint, problem string")
 
 
 def run_rule(spark: SparkSession, data_dir: str, rule: dict) -> DataFrame:
