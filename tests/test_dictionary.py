@@ -59,10 +59,9 @@ def _texts(spark):
     )
 
 
-@pytest.mark.parametrize("method", ["join", "automaton"])
-def test_substring_semantics(spark, method):
+def test_substring_semantics(spark):
     d = spark.createDataFrame([(0, "Oslo"), (1, "Ann"), (2, "Anna"), (3, "Ann"), (4, "a.c"), (5, "oslo")], "entry_idx int, entry string")
-    out = match_dictionary(_texts(spark), d, method=method)
+    out = match_dictionary(_texts(spark), d)
     assert sorted((r.id, r.entry_idx, r.match) for r in out.collect()) == [
         (1, 0, "Oslo"), (3, 1, "Ann"), (3, 2, "Anna"), (3, 3, "Ann"), (5, 0, "Oslo"), (6, 0, "Oslo"),
     ]
@@ -73,14 +72,24 @@ def test_one_entry_dictionary_still_tests_text(spark):
     assert match_dictionary(_texts(spark), d).count() == 3
 
 
-def test_join_and_automaton_agree_on_posts(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_short_repeated_and_overlapping_entries(spark, broadcast_bytes):
+    texts = ["", "a", "ab", "aaaaaaa", "abcabcabc", "x\ny abcdef", "\U0001f600\U0001f600 party", "tab\tabcdefg", "cafe\u0301", None]
+    entries = ["a", "b", "ab", "ab", "aaa", "aaaaaa", "abc", "bca", "abcabc", "\ny", "abcdef", "abcdefg", "\U0001f600", "\U0001f600 part", "e\u0301", "\u00e9", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    d = spark.createDataFrame(list(enumerate(entries)), "entry_idx int, entry string")
+    got = sorted(tuple(r) for r in match_dictionary(df, d, broadcast_bytes=broadcast_bytes).select("id", "entry_idx", "match").collect())
+    assert got == sorted((i, k, e) for i, t in enumerate(texts) for k, e in enumerate(entries) if t and e and e in t)
+
+
+def test_large_dictionary_agrees_with_substring_search(spark):
     from tests.conftest import data_dir
-    from wordloom.plans.dictionaries import dictionary_entries
+    from wordloom.plans.dictionaries import LARGE_PEOPLE_PATH, dictionary_entries
     from wordloom.sources.tables import read_tweets
 
-    entries = dictionary_entries(spark, data_dir("sf0.001"), "dicts/people.xml", "PERSON")
+    entries = dictionary_entries(spark, data_dir("sf0.001"), LARGE_PEOPLE_PATH, "PERSON")
     tweets = read_tweets(spark, data_dir("sf0.001")).select("tweet_id", "text")
-    a = match_dictionary(tweets, entries, method="join").select("tweet_id", "entry_idx", "match")
-    b = match_dictionary(tweets, entries, method="automaton").select("tweet_id", "entry_idx", "match")
-    assert a.count() > 0
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    got = sorted(tuple(r) for r in match_dictionary(tweets, entries).select("tweet_id", "entry_idx", "match").collect())
+    listed = [tuple(r) for r in entries.select("entry_idx", "entry").collect()]
+    posts = [tuple(r) for r in tweets.where("text is not null").collect()]
+    assert got and got == sorted((i, k, e) for i, t in posts for k, e in listed if e in t)

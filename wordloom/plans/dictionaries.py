@@ -56,25 +56,21 @@ def dictionary_entries(spark: SparkSession, data_dir: str, path: str, entity_typ
     return D.load_dictionary(_files(spark, data_dir), path, entity_type)
 
 
-def match_posts(tweets: DataFrame, entries: DataFrame, method: str = "auto") -> DataFrame:
+def match_posts(tweets: DataFrame, entries: DataFrame) -> DataFrame:
     """tweet_id, entry_idx, match for every delivered row and contained entry."""
-    return match_dictionary(tweets.select("tweet_id", "text"), entries, "text", method=method).select(
-        "tweet_id", "entry_idx", "match"
-    )
+    return match_dictionary(tweets.select("tweet_id", "text"), entries, "text").select("tweet_id", "entry_idx", "match")
 
 
-def dictionary_matches(
-    spark: SparkSession, data_dir: str, path: str = PEOPLE_PATH, entity_type: str = "PERSON", method: str = "auto"
-) -> DataFrame:
+def dictionary_matches(spark: SparkSession, data_dir: str, path: str = PEOPLE_PATH, entity_type: str = "PERSON") -> DataFrame:
     """Every dictionary entry contained in each delivered post, written to an output table."""
     entries = dictionary_entries(spark, data_dir, path, entity_type)
-    out = match_posts(read_tweets(spark, data_dir), entries, method)
+    out = match_posts(read_tweets(spark, data_dir), entries)
     return save_and_reload(spark, out, "dictionary_matches")
 
 
-def dictionary_matches_large(spark: SparkSession, data_dir: str, method: str = "auto") -> DataFrame:
+def dictionary_matches_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large person dictionary (about fifty thousand entries) against all delivered posts."""
-    return dictionary_matches(spark, data_dir, LARGE_PEOPLE_PATH, "PERSON", method)
+    return dictionary_matches(spark, data_dir, LARGE_PEOPLE_PATH, "PERSON")
 
 
 def upsert_matches(spark: SparkSession, batch: DataFrame, entries: DataFrame, table_path: str, version: int) -> str:
