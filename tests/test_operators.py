@@ -6,6 +6,7 @@ All sentences, names and tags below are made up for the tests.
 import pytest
 from pyspark.sql import Row
 
+from wordloom.operators.annotate import annotate
 from wordloom.operators.common import check_entity_type
 from wordloom.operators.entities import find_entities
 from wordloom.operators.graph_pattern import match_dependency_pattern, relations_by_pattern
@@ -138,6 +139,24 @@ def test_graph_pattern_optional_negation_alternatives_transitive(spark):
     assert rows(tr, "who_token") == [(0,), (2,)]
 
 
+def test_graph_pattern_relations_below_optional_and_negated_ones(spark):
+    lone = sent([tok("Ana", before=""), tok("died", lemma="die")], [(1, 0, "nsubj")])
+    full = sent([tok("Tom", before=""), tok("died", lemma="die"), tok("sad"), tok("death")], [(1, 0, "nsubj"), (1, 3, "dobj"), (3, 2, "amod")])
+    df = frame(spark, [lone, full])
+    m = match_dependency_pattern(df, "{lemma:die} >nsubj {}=s ?>dobj ({}=o >amod {}=m)")
+    assert rows(m, "s", "o", "m") == [("Ana", None, None), ("Tom", "death", "sad")]
+    assert rows(match_dependency_pattern(df, "{lemma:die} >nsubj {}=s !>dobj ({} >amod {})"), "s") == [("Ana",)]
+    assert rows(match_dependency_pattern(df, "{lemma:die} >nsubj {}=s !>dobj ({} >det {})"), "s") == [("Ana",), ("Tom",)]
+
+
+def test_joined_nouns_share_their_edges_in_raw_text(spark):
+    text = "Pilots and sailors visited Oslo and Bergen. Mara pledged to visit Lima."
+    df = annotate(spark.createDataFrame([(1, text)], "id int, text string"))
+    m = match_dependency_pattern(df, "{lemma:visit} >/nsubj|xsubj/ {}=who >dobj {}=place", annotations="annotations")
+    assert rows(m, "who", "place") == [("Mara", "Lima"), ("Pilots", "Bergen"), ("Pilots", "Oslo"), ("sailors", "Bergen"), ("sailors", "Oslo")]
+    assert rows(match_dependency_pattern(df, "{} >conj_and {}=also", annotations="annotations"), "also") == [("Bergen",), ("sailors",)]
+
+
 def test_relations_by_verb_distinct_per_row(spark):
     s = sent([tok("Ann", before=""), tok("says", lemma="say"), tok("hi")], [(1, 0, "nsubj"), (1, 2, "dobj")])
     df = frame(spark, [s, s], [s])

@@ -41,17 +41,3 @@ def distinct_posts(tweets: DataFrame, *columns: str) -> DataFrame:
     """
     cols = [c for c in (columns or tweets.columns) if c != "tweet_id"]
     return tweets.groupBy("tweet_id").agg(*[F.first(c, ignorenulls=False).alias(c) for c in cols])
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
-
-    A table stored as one large row group is read by one task; the per-row
-    text work after it (annotation, pattern matching) is CPU-bound, so a
-    round-robin repartition pays for itself.  A scan of many files already
-    has enough partitions and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
