@@ -256,10 +256,10 @@ def _search_clusters(min_percent: int) -> Callable:
 
 def _full_sets(shingle_words: int, wanted) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(np.frombuffer(wanted.value, dtype=np.uint8), bitorder="little").view(bool)
+        bits = wanted.value
         for batch in words.small_batches(batches, 0):
             rows = [(class_of(s), s) for s in shingle_sets(batch.column(0), shingle_words) if len(s)]
-            rows = [(c, s.tobytes()) for c, s in rows if bits[c % FILTER_BITS]]
+            rows = [(c, s.tobytes()) for c, s in rows if bits[c % FILTER_BITS >> 3] >> (c & 7) & 1]
             columns = [pa.array([r[k] for r in rows], type=t) for k, t in enumerate((pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, names=["class", "shingles"])
 
