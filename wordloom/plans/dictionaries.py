@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.operators.dictionary_match import match_dictionary
+from wordloom.operators.dictionary_match import keyed_entries, match_dictionary
 from wordloom.plans.io import save_and_reload, write_table
 from wordloom.session import fresh_dir
 from wordloom.sources import dictionary as D
@@ -53,7 +53,8 @@ def merged_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- matching posts -------------------------------------------------------------------
 
 def dictionary_entries(spark: SparkSession, data_dir: str, path: str, entity_type: str) -> DataFrame:
-    return D.load_dictionary(_files(spark, data_dir), path, entity_type)
+    """Entries of one type from the current upload of ``path``, saved with their match keys."""
+    return save_and_reload(spark, keyed_entries(D.load_dictionary(_files(spark, data_dir), path, entity_type)), "dictionary_entries")
 
 
 def match_posts(tweets: DataFrame, entries: DataFrame) -> DataFrame:

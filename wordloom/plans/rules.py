@@ -6,17 +6,18 @@ arguments of the current rules happens on the driver with the same argument
 checks the operators use; the extraction itself runs as Spark jobs over the
 posts and annotations.
 
-Rule outputs are stored per rule and version, under
-``<root>/<target>/rule_id=<id>/version=<v>``.  A new version of a rule writes a
-new folder; readers take the latest version of each rule, so the earlier
-output is replaced for every reader without deleting anything.
+Each version of a rule writes its rows to a folder of its own, which one row of
+the manifest then names.  Readers take the latest version that the manifest has
+for each rule, so a new version replaces the earlier output for every reader,
+also when it finds nothing, and a run that fails half-way changes nothing.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -26,6 +27,7 @@ from wordloom.operators.entities import find_entities
 from wordloom.operators.graph_pattern import match_dependency_pattern, parse_graph_pattern, relations_by_pattern
 from wordloom.operators.relations import relations_by_verb
 from wordloom.operators.token_pattern import PatternError, compile_token_pattern, match_token_pattern, validate_regexes
+from wordloom.plans.dictionaries import dictionary_entries
 from wordloom.plans.io import write_table
 from wordloom.session import fresh_dir
 from wordloom.sources import dictionary as D
@@ -140,7 +142,7 @@ def run_rule(spark: SparkSession, data_dir: str, rule: dict) -> DataFrame:
     if op == "find_entities":
         out = find_entities(ann, rule["entity_type"], parse_flag(rule["grouped"]))
     elif op == "match_dictionary":
-        entries = D.load_dictionary(read_table(spark, data_dir, "dictionary_files"), rule["dictionary_path"], rule["entity_type"])
+        entries = dictionary_entries(spark, data_dir, rule["dictionary_path"], rule["entity_type"])
         out = match_dictionary(read_tweets(spark, data_dir).select("tweet_id", "text"), entries, "text").drop("text")
     elif op == "match_token_pattern":
         out = match_token_pattern(ann, rule["argument"])
@@ -154,16 +156,15 @@ def run_rule(spark: SparkSession, data_dir: str, rule: dict) -> DataFrame:
     return out.select(F.lit(rule["rule_id"]).cast("bigint").alias("rule_id"), F.lit(rule["version"]).alias("version"), *out.columns)
 
 
-def output_path(root: str, rule: dict) -> str:
-    return f"{root}/{rule['target']}/rule_id={rule['rule_id']}/version={rule['version']}"
+_MANIFEST = "rule_id bigint, version int, target string, path string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def finished_outputs(spark: SparkSession, root: str) -> list[Row]:
+    """The manifest: one row per rule version whose output is complete."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.schema(_MANIFEST).parquet(f"{root}/manifest").collect()
+    except AnalysisException:  # nothing written yet
+        return []
 
 
 def refresh_rule_outputs(spark: SparkSession, data_dir: str, root: str, rules: list[dict]) -> list[tuple]:
@@ -171,42 +172,38 @@ def refresh_rule_outputs(spark: SparkSession, data_dir: str, root: str, rules: l
 
     Returns (rule_id, version, target, written) for each such rule.
     """
+    finished = {(r["rule_id"], r["version"]) for r in finished_outputs(spark, root)}
     done = []
     for rule in rules:
         if not rule["enabled"] or rule["problems"]:
             continue
-        path = output_path(root, rule)
-        written = False
-        if not _exists(spark, path):
+        key = (rule["rule_id"], rule["version"])
+        if key not in finished:
+            path = f"{root}/{rule['target']}/{key[0]}-{key[1]}-{uuid.uuid4().hex}"
             write_table(run_rule(spark, data_dir, rule), path)
-            written = True
-        done.append((rule["rule_id"], rule["version"], rule["target"], written))
+            write_table(spark.createDataFrame([(*key, rule["target"], path)], _MANIFEST).coalesce(1), f"{root}/manifest", mode="append")
+        done.append((*key, rule["target"], key not in finished))
     return done
 
 
 def current_output(spark: SparkSession, root: str, target: str) -> DataFrame:
     """A target table as readers see it: the latest version of each rule's output."""
-    rows = spark.read.option("basePath", f"{root}/{target}").parquet(f"{root}/{target}")
-    latest = rows.select("rule_id", "version").distinct().groupBy("rule_id").agg(F.max("version").alias("version"))
-    return rows.join(latest, ["rule_id", "version"], "left_semi")
+    latest: dict[int, Row] = {}
+    for r in sorted(finished_outputs(spark, root), key=lambda r: r["version"]):
+        latest[r["rule_id"]] = r
+    paths = [r["path"] for r in latest.values() if r["target"] == target]
+    if not paths:
+        return spark.createDataFrame([], "rule_id bigint, version int")
+    return spark.read.option("mergeSchema", True).parquet(*paths)
 
 
 def _summary(spark: SparkSession, root: str, done: list[tuple]) -> DataFrame:
-    parts = []
-    for rule_id, version, target, written in done:
-        rows = current_output(spark, root, target).where(F.col("rule_id") == rule_id)
-        parts.append(
-            rows.groupBy().agg(F.count("*").alias("rows")).select(
-                F.lit(rule_id).cast("bigint").alias("rule_id"), F.lit(version).cast("int").alias("version"),
-                F.lit(target).alias("target"), F.lit(written).alias("recomputed"), "rows",
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], "rule_id bigint, version int, target string, recomputed boolean, rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``done`` with the number of rows that each rule has in its target now."""
+    counts = spark.createDataFrame([], "rule_id bigint, n bigint")
+    for target in sorted({target for _, _, target, _ in done}):
+        counts = counts.unionByName(current_output(spark, root, target).groupBy("rule_id").agg(F.count("*").alias("n")))
+    runs = spark.createDataFrame(done, "rule_id bigint, version int, target string, recomputed boolean")
+    return runs.join(counts, "rule_id", "left").select(*runs.columns, F.coalesce("n", F.lit(0)).alias("rows"))
 
 
 def apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
