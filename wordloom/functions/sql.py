@@ -26,7 +26,7 @@ from wordloom.operators.common import check_entity_type, sql_str
 from wordloom.operators.entities import entity_runs_sql, entity_tokens_sql
 from wordloom.operators.graph_pattern import compile_graph_pattern, graph_pattern_sql
 from wordloom.operators.relations import verb_triples_sql
-from wordloom.operators.token_pattern import compile_token_pattern, token_pattern_sql, validate_regexes
+from wordloom.operators.token_pattern import PatternError, compile_token_pattern, token_pattern_sql, validate_regexes
 from wordloom.schemas import ENTITY_TYPES
 
 ANNOTATIONS_SQL_TYPE = (
@@ -64,8 +64,8 @@ def register_entity_functions(spark: SparkSession) -> None:
 def register_sql(spark: SparkSession, name: str, operator: str, argument=None) -> None:
     """Register one operator with a constant argument as table function ``name(sentences)``.
 
-    ``operator`` is ``match_token_pattern``, ``match_dependency_pattern`` or
-    ``relations_by_verb``; ``find_entities`` and ``find_entities_grouped``
+    ``operator`` is ``match_token_pattern``, ``match_dependency_pattern``,
+    ``relations_by_pattern`` or ``relations_by_verb``; ``find_entities`` and ``find_entities_grouped``
     take the entity type as ``argument``.  Bad arguments fail here.
     """
     if not _NAME.match(name or ""):
@@ -93,6 +93,14 @@ def register_sql(spark: SparkSession, name: str, operator: str, argument=None) -
             else:
                 typed.append(f"{n} STRING")
         cols = ", ".join(typed)
+    elif operator == "relations_by_pattern":
+        compiled = compile_graph_pattern(spark.range(0), argument)
+        missing = {"subject", "object", "verb"} - {n for n, kind in compiled.names if kind == "node"}
+        if missing:
+            raise PatternError(f"relation pattern must name nodes subject, object and verb; missing {sorted(missing)}")
+        matches, _ = graph_pattern_sql("sentences", compiled)
+        fields = "'sentence_idx', m.sentence_idx, 'subject', m.subject, 'object', m.object, 'verb', m.verb"
+        body, cols = f"transform({matches}, m -> named_struct({fields}))", "sentence_idx INT, subject STRING, object STRING, verb STRING"
     elif operator == "relations_by_verb":
         if not isinstance(argument, str) or not argument.strip():
             raise TypeError("relations_by_verb needs a verb lemma")
