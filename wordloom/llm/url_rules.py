@@ -14,14 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Words that mark pages not worth training on, wherever they stand alone in host or path.
-BLOCKED_WORDS = ("casino", "poker", "porn", "xxx", "viagra", "torrent", "warez", "spam", "doorway", "linkfarm")
+# Words that mark pages not worth training on, wherever they stand alone in a URL.
+BLOCKED_WORDS = {
+    "gambling": "casino poker sportsbook sportsbetting slotmachine togel sbobet bet365 1xbet betway bwin pokerstars",
+    "adult": "porn porno pornos xxx hentai milf milfs camgirl camgirls sexcam sexcams livesex pornhub xvideos xnxx xhamster redtube youporn chaturbate onlyfans nsfw",
+    "pharmacy": "viagra cialis levitra kamagra",
+    "advertising": "doubleclick googlesyndication adserver adservers popunder popunders clickbank spam doorway linkfarm",
+    "malware": "torrent torrents warez keygen keygens",
+}
+# Words that say what a site is when its host has them, but also stand in the paths of good pages. Site rules can make exceptions.
+BLOCKED_HOST_WORDS = {
+    "gambling": "bet bets betting gamble gambling slot slots roulette blackjack baccarat bingo lottery lotto jackpot jackpots wager wagers bookmaker bookmakers",
+    "adult": "sex sexy adult adults nude nudes naked erotic erotica pornography fetish escort escorts webcams hookup hookups",
+    "pharmacy": "pill pills pharmacy pharmacies pharma drugstore meds rx steroids sildenafil tadalafil vardenafil phentermine tramadol xanax",
+    "advertising": "ad ads adv advert adverts advertising adservice adtech banner banners clicks popup popups tracker trackers tracking telemetry affiliate affiliates backlink backlinks taboola outbrain",
+    "malware": "crack cracks cracked nulled serials hacked malware phishing botnet trojan ransomware spyware keylogger stealer",
+}
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` runs on host and path; ``words`` stand alone in every match, in lower case.
-    ``site`` names a site rule, which goes before pattern rules, the longest first."""
+    """``pattern`` runs on the whole URL; ``words`` stand alone in every match, in lower case.
+    ``site`` names a site rule, which runs on host and path and goes before pattern rules, the longest first."""
 
     pattern: str
     verdict: str
@@ -41,8 +55,14 @@ def word_rule(word: str, verdict: str = "block") -> Rule:
     return Rule(rf"(?i)(?<![a-z0-9]){word}(?![a-z0-9])", verdict, (word,))
 
 
+def host_word_rule(word: str, verdict: str = "block") -> Rule:
+    return Rule(rf"(?i)^[^/?#]*://(?:[^/?#]*[^a-z0-9/?#])?{word}(?![a-z0-9])", verdict, (word,))
+
+
 def default_rules() -> list[Rule]:
-    return [word_rule(w) for w in BLOCKED_WORDS]
+    """Rules against gambling, adult, pharmacy, advertising and malware sites."""
+    anywhere, in_host = ([w for words in kinds.values() for w in words.split()] for kinds in (BLOCKED_WORDS, BLOCKED_HOST_WORDS))
+    return [word_rule(w) for w in anywhere] + [host_word_rule(w) for w in in_host]
 
 
 def host_of(url: str) -> Column:
@@ -77,19 +97,20 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow") -> D
 
     ``pages`` needs ``page_id`` and ``url``.  The longest matching site rule
     decides (on equal length the last by code point) and is named in ``rule``;
-    else any matching pattern rule that blocks; else ``default``.  Null urls and
-    those without ``://`` have an empty host and path.  Equal addresses are
-    judged once, so repeated pages cost nothing.
+    else any matching pattern rule that blocks; else ``default``.  Site rules see
+    host and path, pattern rules the whole URL with its query.  Null urls and
+    those without ``://`` have an empty host and path.  Equal URLs are judged
+    once, so repeated pages cost nothing.
     """
-    rows = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    addresses = rows.select(F.concat("host", "path").alias("address")).distinct()
+    rows = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"), F.coalesce("url", F.lit("")).alias("address"))
+    addresses = rows.select("address", F.concat("host", "path").alias("place")).distinct()
     filed = file_rules(pages.sparkSession, rules, addresses)
     hits = (
-        addresses.select("address", F.explode(_words("address")).alias("word"))
+        addresses.select("address", "place", F.explode(_words("address")).alias("word"))
         .join(filed, "word")
-        .where(F.expr("address rlike pattern"))
+        .where(F.expr("if(site is null, address, place) rlike pattern"))
         .groupBy(F.col("address").alias("judged"))
         .agg(F.max(F.struct(F.col("site").isNotNull().alias("named"), F.length("site").alias("n"), "site", (F.col("verdict") == "block").alias("blocks"), "verdict")).alias("best"))
     )
-    joined = rows.join(hits, F.concat("host", "path") == F.col("judged"), "left")
+    joined = rows.join(hits, F.col("address") == F.col("judged"), "left")
     return joined.select("page_id", "host", "path", F.col("best.site").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
