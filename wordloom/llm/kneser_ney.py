@@ -1,10 +1,12 @@
-"""Interpolated modified Kneser-Ney model over word pairs, kept as sorted hash arrays.
+"""Interpolated modified Kneser-Ney model over word sequences, kept as sorted hash arrays.
 
-Counting: each task sums up its word pairs; the sums meet in shards by first word,
-which write one file each, and what every word adds up to meets in shards of words.
-A file is a sorted array of hashes with its counts beside it.  Files lie in the shared
-work folder; workers map them into memory and read only the pages they search, so a
-model may be larger than the memory of a worker.  No count is dropped.
+Counting: each task sums up its longest sequences; the sums meet in shards by the hash
+of the whole sequence, so a frequent word is spread over all shards.  What they add up
+to for sequences one word shorter meets in shards again, down to single words.  Every
+shard writes one file for each length: a sorted array of hashes with its counts beside
+it.  Files lie in the shared work folder; workers map them into memory and read only the
+pages they search, so a model may be larger than the memory of a worker.  No count is
+dropped.
 
 Tasks write under a new name each time they run and pass that name on with their
 counts, so a file left by a lost or repeated task is never read.
@@ -16,9 +18,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,28 +33,29 @@ from wordloom.session import fresh_dir
 
 START, END = (words.mix(np.array([x], dtype=np.uint64)) for x in (0xB0, 0xE0))
 # Words summed up at once by a counting task, looked up at once by a scoring task,
-# and bytes of text whose counts share one file.
+# and bytes of text whose word pairs share one file; longer sequences take as many times more files.
 COUNT_WORDS = 1_500_000
 SCORE_WORDS = 500_000
 SHARD_BYTES = 12 << 20
 
-# Of each word: how often it occurs, after how many different words, how often any word
-# follows it, and how many words follow it once, twice, and more often.
-_WORD_FIELDS = ("count", "kinds_before", "followed", "once", "twice", "more")
+# Words in the longest sequences.
+ORDER = 3
+
+# Of each sequence: its count (of all but the longest, after how many different words it stands), how often
+# it occurs, how often any word follows it, and how many words follow it once, twice, and more often.
+_FIELDS = ("count", "occurs", "followed", "once", "twice", "more")
 
 
 @dataclass(frozen=True)
 class Model:
-    """Files by shard, and the sums over the whole training text."""
+    """Files by length of sequence and shard, and the sums over the whole training text."""
 
-    word_files: tuple[str, ...]
-    pair_files: tuple[str, ...]
+    files: tuple[tuple[str, ...], ...]
+    discounts: tuple[tuple[float, float, float], ...]
     tokens: int
     distinct: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
     kinds_before: float
-    unseen: float  # share of the lower-order model that goes to all words alike
+    unseen: float  # share of the lowest-order model that goes to all words alike
 
 
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,6 +75,21 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, token, offsets
 
 
+def sequences(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """``order`` rows: each token below the ones before it, the farthest first; and the offsets of each text's tokens."""
+    before, token, offsets = token_pairs(texts)
+    rows = [token, before]
+    while len(rows) < order:
+        before = np.concatenate([START, before[:-1]]) if len(before) else before
+        before[offsets[:-1]] = START
+        rows.append(before)
+    return np.stack(rows[::-1]), offsets
+
+
+def _hash(rows: np.ndarray) -> np.ndarray:
+    return reduce(words.chain, rows)
+
+
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shards cut the range of hashes into equal parts."""
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
@@ -84,31 +104,33 @@ def _sum_by(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.
     return ordered[starts], order[starts], sums
 
 
-def _count(shards: int) -> Callable:
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, token = (np.concatenate(x) for x in zip(*parts, strict=True))
-        pair, row, (count,) = _sum_by(words.chain(before, token), [np.ones(len(token), dtype=np.int64)])
-        before, token = before[row], token[row]
-        order = np.argsort(before)
-        before, token, count = before[order], token[order], count[order]
-        cuts = np.searchsorted(_shard(before, shards), np.arange(shards + 1))
-        rows = []
-        for shard, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-            if low < high:
-                first, run = np.unique(before[low:high], return_counts=True)
-                rows.append((shard, first.tobytes(), run.tobytes(), token[low:high].tobytes(), count[low:high].tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 4, strict=True)], names=["shard", "before", "run", "token", "count"])
+def _dealt(rows: np.ndarray, values: list[np.ndarray], hashes: np.ndarray, shards: int, level: int) -> Iterator[dict]:
+    """A row for each shard with its part of the sequences; near ones stand together, which compresses well."""
+    shard = _shard(hashes, shards)
+    order = np.lexsort((*rows[1::-1], shard))
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    for k, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        if low < high:
+            part = order[low:high]
+            yield {"shard": k, "level": level, "words": rows[:, part].tobytes(), "counts": np.stack([v[part] for v in values]).tobytes()}
+
+
+def _count(shards: int, order: int) -> Callable:
+    def summed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        rows = np.concatenate(parts, axis=1)
+        hashes, row, (count,) = _sum_by(_hash(rows), [np.ones(rows.shape[1], dtype=np.int64)])
+        yield from pa.Table.from_pylist(list(_dealt(rows[:, row], [count], hashes, shards, order)), schema=_PARTS).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in words.small_batches(batches, 0):
-            parts.append(token_pairs(batch.column(0))[:2])
-            size += len(parts[-1][0])
+            parts.append(sequences(batch.column(0), order)[0])
+            size += parts[-1].shape[1]
             if size >= COUNT_WORDS:
-                yield summed(parts)
+                yield from summed(parts)
                 parts, size = [], 0
         if parts:
-            yield summed(parts)
+            yield from summed(parts)
 
     return run
 
@@ -144,56 +166,52 @@ def _open(path: str, kinds: list[type]) -> list[np.ndarray]:
     return out
 
 
-_PARTS_SQL = "shard int, path string, sums array<double>, words binary, stats binary"
-_PARTS = pa.schema([("shard", pa.int32()), ("path", pa.string()), ("sums", pa.list_(pa.float64())), ("words", pa.binary()), ("stats", pa.binary())])
+# Rows with a path tell of a written file; those of level 0 have hashes of sequences and what follows these.
+_PARTS_SQL = "shard int, level int, path string, sums array<double>, words binary, counts binary"
+_PARTS = pa.schema([("shard", pa.int32()), ("level", pa.int32()), ("path", pa.string()), ("sums", pa.list_(pa.float64())), ("words", pa.binary()), ("counts", pa.binary())])
 
 
-def _arrays(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype=kind)
+def _arrays(table: pa.Table, column: str, kind: type, high: int) -> np.ndarray:
+    parts = [np.frombuffer(x.as_buffer(), dtype=kind).reshape(high, -1) for x in table.column(column)]
+    return np.concatenate(parts, axis=1) if parts else np.zeros((high, 0), dtype=kind)
 
 
 def _counts_of_counts(count: np.ndarray) -> list[float]:
     return [float((count == k).sum()) for k in (1, 2, 3, 4)]
 
 
-def _merge_pairs(directory: str, shards: int) -> Callable:
-    def run(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        before = np.repeat(_arrays(table, "before", np.uint64), _arrays(table, "run", np.int64))
-        token, count = _arrays(table, "token", np.uint64), _arrays(table, "count", np.int64)
-        pair, row, (count,) = _sum_by(words.chain(before, token), [count])
-        before, token = before[row], token[row]
-        path = _save(directory, [pair, count.astype(np.float32)])
-        one = np.ones(len(pair), dtype=np.int64)
-        first, _, followed = _sum_by(before, [count, (count == 1) * one, (count == 2) * one, (count > 2) * one])
-        last, _, preceded = _sum_by(token, [count, one])
-        both = np.union1d(first, last)
-        stats = np.zeros((len(_WORD_FIELDS), len(both)), dtype=np.int64)
-        stats[:2, np.searchsorted(both, last)] = preceded
-        stats[2:, np.searchsorted(both, first)] = followed
-        cuts = np.searchsorted(_shard(both, shards), np.arange(shards + 1))
-        rows = [{"shard": shard, "path": path, "sums": _counts_of_counts(count)}]
-        rows += [{"shard": k, "words": both[a:b].tobytes(), "stats": stats[:, a:b].tobytes()} for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
-        return pa.Table.from_pylist(rows, schema=_PARTS)
-
-    return run
-
+def _merge(directory: str, shards: int, level: int, order: int) -> Callable:
+    """Sum up the sequences of ``level`` words in a shard, and hand on what they say of those one word shorter."""
+    top = level == order
 
-def _merge_words(directory: str) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        shard, rows, hashes, stats = table.column("shard")[0].as_py(), [], [], []
-        for row in table.to_pylist():
-            if row["path"]:
-                rows.append(row | {"words": b"pairs"})
-            else:
-                hashes.append(np.frombuffer(row["words"], dtype=np.uint64))
-                stats.append(np.frombuffer(row["stats"], dtype=np.int64).reshape(len(_WORD_FIELDS), -1))
-        if hashes:
-            word, _, sums = _sum_by(np.concatenate(hashes), list(np.concatenate(stats, axis=1)))
-            path = _save(directory, [word, *[x.astype(np.float64) for x in sums]])
-            totals = [float(sums[0].sum()), float((sums[0] > 0).sum()), float(sums[1].sum()), *_counts_of_counts(sums[1])]
-            rows.append({"shard": shard, "path": path, "sums": totals, "words": b"words"})
-        return pa.Table.from_pylist(rows, schema=_PARTS)
+        shard, is_file = table.column("shard")[0].as_py(), pc.is_valid(table.column("path"))
+        files, table = table.filter(is_file), table.filter(pc.invert(is_file))
+        own, after = (table.filter(pc.equal(table.column("level"), k)) for k in (level, 0))
+        rows, values = _arrays(own, "words", np.uint64, level), _arrays(own, "counts", np.int64, 1 if top else 2)
+        hashes, row, sums = _sum_by(_hash(rows), list(values))
+        rows, count, occurs = rows[:, row], sums[0], sums[-1]
+        out = []
+        if top:
+            saved = [hashes, count.astype(np.float32)]
+        else:
+            context, _, followed = _sum_by(_arrays(after, "words", np.uint64, 1)[0], list(_arrays(after, "counts", np.int64, 4)))
+            both = np.union1d(hashes, context)
+            stats = np.zeros((len(_FIELDS), len(both)), dtype=np.float64 if level == 1 else np.float32)
+            stats[:2, np.searchsorted(both, hashes)] = count, occurs
+            stats[2:, np.searchsorted(both, context)] = followed
+            saved = [both, *stats]
+        totals = [float(occurs.sum()), float(len(hashes)), float(count.sum()), *_counts_of_counts(count)]
+        out.append({"shard": shard, "level": level, "path": _save(directory, saved), "sums": totals})
+        if level > 1:
+            one = np.ones(len(count), dtype=np.int64)
+            context, _, followed = _sum_by(_hash(rows[:-1]), [count, (count == 1) * one, (count == 2) * one, (count > 2) * one])
+            out += _dealt(context[None], followed, context, shards, 0)
+            # Nothing stands before the start of a text, so sequences from there keep their own counts.
+            kinds = np.where(rows[1] == START, count, one) if level > 2 else one
+            shorter, row, sums = _sum_by(_hash(rows[1:]), [kinds, occurs])
+            out += _dealt(rows[1:, row], sums, shorter, shards, level - 1)
+        return pa.concat_tables([files.cast(_PARTS), pa.Table.from_pylist(out, schema=_PARTS)])
 
     return run
 
@@ -208,21 +226,23 @@ def discounts(n: list[float]) -> tuple[float, float, float]:
     return tuple(min(max(x, 0.1), k + 0.9) for k, x in enumerate(raw))
 
 
-def train(docs: DataFrame) -> Model:
-    """Count the ``text`` of all rows.  Null texts count as empty: an end mark alone."""
+def train(docs: DataFrame, order: int = ORDER) -> Model:
+    """Count the ``text`` of all rows in sequences of up to ``order`` words, two at least.  Null texts count as empty: an end mark alone."""
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     directory = fresh_dir(docs.sparkSession, "language-model")
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_BYTES
-    counted = texts.mapInArrow(_count(shards), "shard int, before binary, run binary, token binary, count binary")
-    merged = counted.groupBy("shard").applyInArrow(_merge_pairs(directory, shards), _PARTS_SQL)
-    files = merged.groupBy("shard").applyInArrow(_merge_words(directory), _PARTS_SQL).select("shard", "path", "sums", F.col("words").cast("string").alias("kind")).collect()
-    by_kind = {kind: {r.shard: r for r in files if r.kind == kind} for kind in ("pairs", "words")}
-    pairs = [sum(r.sums[k] for r in by_kind["pairs"].values()) for k in range(4)]
-    tokens, distinct, kinds_before, *kinds = [sum(r.sums[k] for r in by_kind["words"].values()) for k in range(7)]
-    paths = [tuple(by_kind[kind][k].path if k in by_kind[kind] else "" for k in range(shards)) for kind in ("words", "pairs")]
-    word_discounts = discounts(kinds)
-    return Model(*paths, int(tokens), int(distinct), discounts(pairs), word_discounts, kinds_before, _unseen(word_discounts, kinds, distinct, kinds_before))
+    shards = 1 + size * (order - 1) // SHARD_BYTES
+    parts = texts.mapInArrow(_count(shards, order), _PARTS_SQL)
+    for level in range(order, 0, -1):
+        parts = parts.groupBy("shard").applyInArrow(_merge(directory, shards, level, order), _PARTS_SQL)
+    found = {(r.level, r.shard): r for r in parts.select("shard", "level", "path", "sums").collect()}
+    sums = [[sum(r.sums[k] for (of, _), r in found.items() if of == level) for k in range(7)] for level in range(1, order + 1)]
+    files = tuple(tuple(found[level, k].path if (level, k) in found else "" for k in range(shards)) for level in range(1, order + 1))
+    cuts = tuple(discounts(x[3:]) for x in sums)
+    tokens, distinct, kinds_before, *kinds = sums[0]
+    return Model(files, cuts, int(tokens), int(distinct), kinds_before, _unseen(cuts[0], kinds, distinct, kinds_before))
 
 
 def _unseen(discount: tuple[float, float, float], kinds: list[float], distinct: float, total: float) -> float:
@@ -238,38 +258,42 @@ class Lookup:
         self.model = model
         self.open: dict[str, list[np.ndarray]] = {}
 
-    def _find(self, files: tuple[str, ...], kinds: list[type], keys: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        """Stored values of the keys, a row each; zeros for unknown keys.  ``shard`` must not fall."""
+    def _find(self, level: int, keys: np.ndarray) -> np.ndarray:
+        """Stored values of sequences of ``level`` words, a row each; zeros for unknown ones."""
+        files = self.model.files[level - 1]
+        kinds = [np.uint64] + ([np.float32] if level == len(self.model.files) else [np.float64 if level == 1 else np.float32] * len(_FIELDS))
+        keys, back = np.unique(keys, return_inverse=True)
         out = np.zeros((len(kinds) - 1, len(keys)))
-        cuts = np.searchsorted(shard, np.arange(len(files) + 1))
+        cuts = np.searchsorted(_shard(keys, len(files)), np.arange(len(files) + 1))
         for path, low, high in zip(files, cuts[:-1], cuts[1:], strict=True):
             if low == high or not path:
                 continue
             if path not in self.open:
                 self.open[path] = _open(path, kinds)
             stored, *values = self.open[path]
+            if not len(stored):
+                continue
             place = np.minimum(np.searchsorted(stored, keys[low:high]), len(stored) - 1)
             known = stored[place] == keys[low:high]
             for k, value in enumerate(values):
                 out[k, low:high] = np.where(known, value[place], 0)
-        return out
+        return out[:, back]
 
     def probabilities(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's probability after the one before it, and how often it was seen in training."""
-        m = self.model
-        both, place = np.unique(np.concatenate([before, token]), return_inverse=True)
-        count, kinds, followed, once, twice, more = self._find(m.word_files, [np.uint64] + [np.float64] * 6, both, _shard(both, len(m.word_files)))
-        lower = (np.maximum(kinds - _discount(kinds, m.word_discounts), 0) / m.kinds_before if m.kinds_before else 0) + m.unseen / (m.distinct + 1)
-        spare = np.where(followed > 0, np.array(m.pair_discounts) @ np.stack([once, twice, more]) / np.maximum(followed, 1), 1.0)
-        first, second = place[: len(before)], place[len(before) :]
-        pair, row, back = np.unique(words.chain(before, token), return_index=True, return_inverse=True)
-        shard = _shard(before[row], len(m.pair_files))
-        order = np.argsort(shard, kind="stable")
-        seen = np.empty(len(pair))
-        seen[order] = self._find(m.pair_files, [np.uint64, np.float32], pair[order], shard[order])[0]
-        seen = seen[back]
-        higher = np.maximum(seen - _discount(seen, m.pair_discounts), 0) / np.maximum(followed[first], 1)
-        return higher + spare[first] * lower[second], count[second]
+        """Each token's probability after the ones before it, and how often it was seen in training.
+
+        ``before`` has a row for each word before the token, the farthest first, or is the last one alone.
+        """
+        m, before = self.model, np.atleast_2d(before)
+        kinds, occurs = self._find(1, token)[:2]
+        chance = (np.maximum(kinds - _discount(kinds, m.discounts[0]), 0) / m.kinds_before if m.kinds_before else 0) + m.unseen / (m.distinct + 1)
+        for level in range(2, len(before) + 2):
+            context = _hash(before[len(before) + 1 - level :])
+            followed, *kinds = self._find(level - 1, context)[2:]
+            seen = self._find(level, words.chain(context, token))[0]
+            spare = np.where(followed > 0, np.array(m.discounts[level - 1]) @ np.stack(kinds) / np.maximum(followed, 1), 1.0)
+            chance = np.maximum(seen - _discount(seen, m.discounts[level - 1]), 0) / np.maximum(followed, 1) + spare * chance
+        return chance, occurs
 
 
 def _discount(count: np.ndarray, discount: tuple[float, float, float]) -> np.ndarray:
@@ -281,11 +305,11 @@ _SCORES_SQL = "struct<n_tokens: bigint, n_known: bigint, base_score: double, sco
 
 def _score(model: Model, text_at: int, keep_text: bool) -> Callable:
     def scored(lookup: Lookup, held: list[pa.RecordBatch], parts: list) -> Iterator[pa.RecordBatch]:
-        before, token = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-        chance, count = lookup.probabilities(before, token)
+        rows = np.concatenate([p[0] for p in parts], axis=1)
+        chance, count = lookup.probabilities(rows[:-1], rows[-1])
         base = np.log10((count + 1) / (model.tokens + model.distinct + 1))
         at = 0
-        for batch, (_, _, offsets) in zip(held, parts, strict=True):
+        for batch, (_, offsets) in zip(held, parts, strict=True):
             span = slice(at, at + offsets[-1])
             sums = [np.add.reduceat(x[span], offsets[:-1]) for x in ((count > 0).astype(np.int64), base, np.log10(chance))]
             at += offsets[-1]
@@ -297,8 +321,8 @@ def _score(model: Model, text_at: int, keep_text: bool) -> Callable:
         lookup, held, parts, size = Lookup(model), [], [], 0
         for batch in words.small_batches(batches, text_at):
             held.append(batch)
-            parts.append(token_pairs(batch.column(text_at)))
-            size += len(parts[-1][0])
+            parts.append(sequences(batch.column(text_at), len(model.files)))
+            size += parts[-1][0].shape[1]
             if size >= SCORE_WORDS:
                 yield from scored(lookup, held, parts)
                 held, parts, size = [], [], 0
@@ -322,8 +346,8 @@ def score(docs: DataFrame, model: Model, keep_text: bool = False) -> tuple[DataF
     return docs.mapInArrow(_score(model, at, keep_text), ", ".join([*fields, f"`{name}` {_SCORES_SQL}"])), name
 
 
-def score_held_out(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataFrame:
-    """Train on all folds but one and score every document.
+def score_held_out(docs: DataFrame, folds: int = 7, held_fold: int = 2, order: int = ORDER) -> DataFrame:
+    """Train on all folds but one, in sequences of up to ``order`` words, and score every document.
 
     ``docs`` needs ``doc_id`` and ``text``.  A document's fold is the CRC-32 of its
     id, written as text, modulo ``folds``; one without id is in no fold and is
@@ -332,7 +356,7 @@ def score_held_out(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataF
     """
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_fold, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held.alias("held_out"), F.col("text").cast("binary").alias("text"))
-    model = train(rows.where(~F.col("held_out")))
+    model = train(rows.where(~F.col("held_out")), order)
     scored, name = score(rows, model)
     s = F.col(name)
     return scored.select("doc_id", "held_out", s.n_tokens.alias("n_tokens"), s.n_known.alias("n_known"), F.lit(model.tokens).cast("bigint").alias("train_tokens"), s.base_score.alias("base_score"), s.score.alias("score"))
