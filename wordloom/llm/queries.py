@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import curriculum, divergence, kneser_ney, near_duplicates, notices, perplexity, sharding, suffix_match, url_rules, warc
+from wordloom.llm import curriculum, divergence, kneser_ney, near_duplicates, notices, perplexity, sharding, suffix_match, url_rules, warc, whitening
 from wordloom.llm.tables import read
 
 # Sites whose pages are wanted or not; more specific rules win over shorter ones.
@@ -65,3 +65,28 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     payload = F.struct("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"))
     return sharding.shuffle_into_shards(docs, 16, payload=payload).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Whitened coordinates of every embedding, in steps of 1/64, a row for each component.
+
+    Embeddings that are null, empty, hold a null or non-finite entry, or have another
+    length than most are left out.
+    """
+    rows = read(spark, data_dir, "embeddings", "vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = rows.where("size(embedding) > 0 and forall(embedding, c -> c is not null and not isnan(c) and abs(c) < double('infinity'))")
+    length = rows.select(F.mode(F.size("embedding"), True)).first()[0]
+    rows = rows.where(F.size("embedding") == F.lit(length)).select("vec_id", F.transform("embedding", lambda c: F.floor(64 * c) + 1_000_000).alias("x"))
+    found = whitening.fit(rows.select("x"), components)
+    shape = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if found is None:
+        return spark.createDataFrame([], shape)
+    # Exact at any n: differences fit a bigint, their squares need a decimal.
+    off = F.zip_with("x", F.lit([int(s) for s in found.sums]), lambda x, s: (found.n * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(off, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)")).cast("bigint")
+    placed = whitening.add_whitened(rows.withColumn("deviation", deviation), "x", found)
+    explained = F.lit([float(e) / found.variance for e in found.eigenvalues])
+    return placed.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"),
+    )

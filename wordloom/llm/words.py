@@ -60,6 +60,14 @@ def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0xD6E8FEB86659FD93) + right + np.uint64(0x2545F4914F6CDD1D))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``data`` from each ``start`` up to its ``end``; equal bytes hash alike wherever they stand."""
+    up, down = _Powers.to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and the n + 1 offsets of its texts; null is empty."""
     column = column.cast(pa.large_binary())
