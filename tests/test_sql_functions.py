@@ -3,10 +3,12 @@
 import pytest
 
 from tests.conftest import data_dir, rows_of_spark
-from wordloom.functions.sql import register_sql
+from wordloom.functions.sql import register_dictionary, register_sql
+from wordloom.operators.dictionary_match import match_dictionary
 from wordloom.operators.graph_pattern import relations_by_pattern
 from wordloom.operators.token_pattern import PatternError
-from wordloom.sources.tables import read_annotations
+from wordloom.plans import extraction
+from wordloom.sources.tables import distinct_posts, read_annotations, read_tweets
 
 GIVING = "{lemma:give}=verb >/nsubj/ {}=subject >/dobj/ {}=object"
 
@@ -22,3 +24,22 @@ def test_pattern_relations_from_sql(spark):
 def test_pattern_without_the_three_names_is_refused(spark):
     with pytest.raises(PatternError):
         register_sql(spark, "unnamed", "relations_by_pattern", "{}=verb >nsubj {}=subject")
+
+
+def test_dictionary_matching_from_sql(spark):
+    # Made-up posts and entries; one text comes twice, one entry is listed twice.
+    texts = [(1, "Oak Trust met Elm Fund"), (2, "Oak Trust met Elm Fund"), (3, "oaks"), (4, None), (5, ""), (6, "ElmFund é")]
+    posts = spark.createDataFrame(texts, "id int, text string")
+    entries = spark.createDataFrame([(0, "Oak Trust"), (1, "Elm"), (2, "Elm"), (3, "é")], "entry_idx int, entry string")
+    register_dictionary(spark, "known_names", entries)
+    got = rows_of_spark(spark.sql("SELECT p.id, m.* FROM {posts} p, LATERAL known_names(p.text) m", posts=posts))
+    assert got and got == rows_of_spark(match_dictionary(posts, entries).drop("text"))
+
+
+def test_donations_to_known_organizations(spark):
+    folder = data_dir("sf0.001")
+    posts = distinct_posts(read_tweets(spark, folder).select("tweet_id", "text"))
+    named = match_dictionary(posts, extraction.organization_entries(spark, folder)).select("tweet_id", "match").distinct()
+    given = relations_by_pattern(read_annotations(spark, folder), extraction.DONOR_PATTERN).select("tweet_id", "subject").distinct()
+    want = named.join(given, "tweet_id").groupBy("match", "subject").count()
+    assert rows_of_spark(extraction.sql_donation_organizations(spark, folder)) == rows_of_spark(want) != {}

@@ -7,26 +7,32 @@ Two kinds of functions are registered in the session:
   is an argument checked when the function runs;
 * :func:`register_sql` compiles one operator with constant arguments (a token
   pattern, a graph pattern, a verb) under a name of your choice, taking the
-  annotation column only.
+  annotation column only;
+* :func:`register_dictionary` does so for a dictionary, taking a text column.
 
-Both are SQL-bodied table functions over the same match expressions the
+The first two are SQL-bodied table functions over the same match expressions the
 DataFrame operators use, so the planner sees an ordinary generator: no Python
 runs per row.  Call them laterally::
 
     SELECT t.tweet_id, m.* FROM tweet_annotations t, LATERAL find_entity_runs('MONEY', t.sentences) m
+
+Dictionary functions look their entries up in a saved table.  Spark turns the call into an
+equi-join, in which each distinct text is matched once.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.operators.common import check_entity_type, sql_str
+from wordloom.operators.dictionary_match import held_keys_sql, keyed_entries
 from wordloom.operators.entities import entity_runs_sql, entity_tokens_sql
 from wordloom.operators.graph_pattern import compile_graph_pattern, graph_pattern_sql
 from wordloom.operators.relations import verb_triples_sql
 from wordloom.operators.token_pattern import PatternError, compile_token_pattern, token_pattern_sql, validate_regexes
+from wordloom.plans.io import save_and_reload
 from wordloom.schemas import ENTITY_TYPES
 
 ANNOTATIONS_SQL_TYPE = (
@@ -61,6 +67,28 @@ def register_entity_functions(spark: SparkSession) -> None:
     )
 
 
+def _check_name(name: str) -> None:
+    if not _NAME.match(name or ""):
+        raise ValueError(f"bad function name {name!r}")
+
+
+def register_dictionary(spark: SparkSession, name: str, entries: DataFrame) -> None:
+    """Register dictionary matching as table function ``name(text)``, giving ``entry_idx, match``.
+
+    ``entries`` is a dictionary as :func:`wordloom.operators.dictionary_match.match_dictionary`
+    takes it; it is saved here, once, and the function reads the saved table.
+    """
+    _check_name(name)
+    saved = save_and_reload(spark, entries if "key" in entries.columns else keyed_entries(entries), f"dictionary_{name}")
+    table = f"{name}_entries"
+    saved.createOrReplaceTempView(table)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS TABLE (entry_idx INT, match STRING) "
+        f"RETURN SELECT d.entry_idx, d.entry FROM (SELECT explode({held_keys_sql('text', saved)}) AS held) k "
+        f"JOIN {table} d ON d.key = k.held WHERE contains(text, d.entry)"
+    )
+
+
 def register_sql(spark: SparkSession, name: str, operator: str, argument=None) -> None:
     """Register one operator with a constant argument as table function ``name(sentences)``.
 
@@ -68,8 +96,7 @@ def register_sql(spark: SparkSession, name: str, operator: str, argument=None) -
     ``relations_by_pattern`` or ``relations_by_verb``; ``find_entities`` and ``find_entities_grouped``
     take the entity type as ``argument``.  Bad arguments fail here.
     """
-    if not _NAME.match(name or ""):
-        raise ValueError(f"bad function name {name!r}")
+    _check_name(name)
     if operator in ("find_entities", "find_entities_grouped"):
         etype = check_entity_type(argument)
         if operator == "find_entities":

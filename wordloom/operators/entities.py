@@ -66,6 +66,15 @@ def entity_runs_sql(ann: str, entity_type: str | None = None) -> str:
     )
 
 
+def mention_at_sql(tokens: str, i: str) -> str:
+    """The mention that token ``i`` is part of: the run of tokens sharing its tag, joined by one space, or its word alone if it has none."""
+    other = f"k -> coalesce({tokens}[k].ner, 'O') <> {tokens}[{i}].ner"
+    first = f"coalesce(array_max(filter(sequence(0, {i}), {other})), -1) + 1"
+    last = f"coalesce(array_min(filter(sequence({i}, size({tokens}) - 1), {other})), size({tokens})) - 1"
+    run = f"array_join(transform(slice({tokens}, {first} + 1, {last} - ({first}) + 1), t -> t.word), ' ')"
+    return f"if(coalesce({tokens}[{i}].ner, 'O') = 'O', {tokens}[{i}].word, {run})"
+
+
 TOKEN_FIELDS = ["sentence_idx", "token_idx", "match"]
 RUN_FIELDS = ["sentence_idx", "start_token", "end_token", "match"]
 ALL_RUN_FIELDS = ["sentence_idx", "start_token", "end_token", "entity_type", "match"]

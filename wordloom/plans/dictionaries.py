@@ -8,14 +8,16 @@ character references other than the five named escapes).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.names import plain_name
 from wordloom.operators.dictionary_match import keyed_entries, match_dictionary
+from wordloom.operators.entities import mention_runs
 from wordloom.plans.io import save_and_reload, write_table
-from wordloom.session import fresh_dir
+from wordloom.session import fresh_dir, work_dir
 from wordloom.sources import dictionary as D
-from wordloom.sources.tables import distinct_posts, read_table, read_tweets
+from wordloom.sources.tables import distinct_posts, read_annotations, read_table, read_tweets
 
 PEOPLE_PATH = "dicts/people.xml"
 LARGE_PEOPLE_PATH = "dicts/people_large.xml"
@@ -50,6 +52,45 @@ def merged_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dictionary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the merged dictionary as one XML file in the work folder, and read it back from its path."""
+    path = f"{work_dir(spark)}/dictionary.xml"
+    D.write_dictionary_file(merged_dictionary(spark, data_dir), path)
+    return D.read_dictionary_file(spark, path).select("entity_type", "entry")
+
+
+def dictionary_upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries that the latest upload of each path added or dropped, with the posts that hold them."""
+    files = _files(spark, data_dir)
+    newest = Window.partitionBy("path").orderBy(F.desc("uploaded_at"), F.desc("file_id"))
+    recent = files.select("path", "file_id", F.row_number().over(newest).alias("age"), F.count("*").over(Window.partitionBy("path")).alias("uploads"))
+    recent = recent.where("age <= 2 AND uploads >= 2")
+    entries = D.read_dictionary(files.join(recent.select("file_id"), "file_id", "left_semi")).join(recent, "file_id")
+    held = entries.groupBy("path", "entity_type", "entry").agg(F.min("age").alias("newest"), F.max("age").alias("oldest"))
+    changes = held.where("newest = oldest").select("path", "entity_type", "entry", F.when(F.col("newest") == 1, "added").otherwise("dropped").alias("change")).checkpoint()
+    texts = changes.select("entry").distinct().withColumn("entry_idx", F.lit(0))
+    posts = distinct_posts(read_tweets(spark, data_dir).select("tweet_id", "text"))
+    hits = match_dictionary(posts, texts).groupBy(F.col("match").alias("entry")).agg(F.count("*").alias("posts"))
+    return changes.join(hits, "entry", "left").select("path", "entity_type", "entry", "change", F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
+def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People, organisations and places that annotated posts mention but no current dictionary holds.
+
+    Names are compared without regard to case, spacing or how accents are encoded.
+    """
+    mentions = mention_runs(read_annotations(spark, data_dir).select("tweet_id", "sentences")).where("entity_type IN ('PERSON', 'ORGANIZATION', 'LOCATION')")
+    # Names are normalised once for each spelling, not for each mention.
+    spellings = mentions.groupBy("entity_type", F.col("match").alias("spelling")).agg(F.count("*").alias("n")).withColumn("name", plain_name("spelling"))
+    known = merged_dictionary(spark, data_dir).select("entity_type", plain_name("entry").alias("name")).distinct()
+    missing = spellings.join(known, ["entity_type", "name"], "left_anti").checkpoint()
+    usual = F.min_by("spelling", F.struct(-F.col("n"), "spelling"))
+    names = missing.groupBy("entity_type", "name").agg(usual.alias("spelling"), F.sum("n").alias("mentions"))
+    held = mentions.select("entity_type", F.col("match").alias("spelling"), "tweet_id").distinct().join(missing.select("entity_type", "spelling", "name"), ["entity_type", "spelling"])
+    posts = held.groupBy("entity_type", "name").agg(F.countDistinct("tweet_id").alias("posts"))
+    return names.join(posts, ["entity_type", "name"]).select("entity_type", "name", "spelling", "mentions", "posts")
+
+
 # --- matching posts -------------------------------------------------------------------
 
 def dictionary_entries(spark: SparkSession, data_dir: str, path: str, entity_type: str) -> DataFrame:

@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.sql import register_dictionary, register_entity_functions, register_sql
 from wordloom.operators.common import check_entity_type
 from wordloom.operators.entities import find_entities
 from wordloom.operators.graph_pattern import match_dependency_pattern, relations_by_pattern as _relations_by_pattern
 from wordloom.operators.relations import relations_by_verb as _relations_by_verb
 from wordloom.operators.token_pattern import match_token_pattern
 from wordloom.plans.io import save_and_reload
-from wordloom.sources.tables import DEFAULT_ANNOTATOR, read_annotations
+from wordloom.sources.dictionary import load_dictionary
+from wordloom.sources.tables import DEFAULT_ANNOTATOR, read_annotations, read_table, read_tweets
 
 # --- shared DuckDB building blocks ------------------------------------------
 
@@ -322,15 +324,51 @@ FROM (SELECT DISTINCT rk, tweet_id, subject, object, verb FROM triples)
 
 # --- SQL surface ----------------------------------------------------------------------
 
-def sql_extraction_functions(spark: SparkSession, data_dir: str, annotator: str = DEFAULT_ANNOTATOR) -> DataFrame:
-    """MONEY runs found through the SQL table function ``find_entity_runs``."""
-    from wordloom.functions.sql import register_entity_functions
+DONOR_PATTERN = "{lemma:donate}=verb ?>/nsubj|agent/ {}=subject >/dobj|nsubjpass/ {}=object"
+
+
+def register_extraction_functions(spark: SparkSession, organizations: DataFrame) -> None:
+    """Make every extraction operator callable from SQL text.
 
+    ``find_entities`` and ``find_entity_runs`` take an entity type; the others have their
+    pattern, verb or dictionary built in: ``match_organizations(text)``,
+    ``match_donations``, ``match_deaths``, ``relate_donations`` and ``relate_statements``.
+    """
     register_entity_functions(spark)
-    _annotations(spark, data_dir, annotator).createOrReplaceTempView("annotations_for_sql")
+    register_dictionary(spark, "match_organizations", organizations)
+    register_sql(spark, "match_donations", "match_token_pattern", DONATION_PATTERN)
+    register_sql(spark, "match_deaths", "match_dependency_pattern", "{lemma:die} >/nsubj/ {}=victim")
+    register_sql(spark, "relate_donations", "relations_by_pattern", DONOR_PATTERN)
+    register_sql(spark, "relate_statements", "relations_by_verb", "say")
+
+
+def organization_entries(spark: SparkSession, data_dir: str, path: str = "dicts/orgs.xml") -> DataFrame:
+    return load_dictionary(read_table(spark, data_dir, "dictionary_files"), path, "ORGANIZATION")
+
+
+def sql_extraction_functions(spark: SparkSession, data_dir: str, annotator: str = DEFAULT_ANNOTATOR) -> DataFrame:
+    """All operators registered for SQL, and MONEY runs found through ``find_entity_runs``."""
+    register_extraction_functions(spark, organization_entries(spark, data_dir))
     return spark.sql(
         "SELECT a.tweet_id, m.sentence_idx, m.start_token, m.end_token, m.match "
-        "FROM annotations_for_sql a, LATERAL find_entity_runs('MONEY', a.sentences) m"
+        "FROM {annotations} a, LATERAL find_entity_runs('MONEY', a.sentences) m",
+        annotations=_annotations(spark, data_dir, annotator),
+    )
+
+
+def sql_donation_organizations(spark: SparkSession, data_dir: str, annotator: str = DEFAULT_ANNOTATOR) -> DataFrame:
+    """Posts that name a known organisation and report a donation, per organisation and giver, in one SQL statement."""
+    register_extraction_functions(spark, organization_entries(spark, data_dir))
+    return spark.sql(
+        """
+        WITH named AS (
+          SELECT DISTINCT t.tweet_id, m.match
+          FROM (SELECT tweet_id, any_value(text) AS text FROM {tweets} GROUP BY tweet_id) t, LATERAL match_organizations(t.text) m),
+        given AS (SELECT DISTINCT a.tweet_id, r.subject FROM {annotations} a, LATERAL relate_donations(a.sentences) r)
+        SELECT match, subject, count(*) AS posts FROM named JOIN given USING (tweet_id) GROUP BY match, subject
+        """,
+        tweets=read_tweets(spark, data_dir).select("tweet_id", "text"),
+        annotations=_annotations(spark, data_dir, annotator),
     )
 
 

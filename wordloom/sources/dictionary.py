@@ -2,17 +2,21 @@
 
 ``dictionary_files`` holds one row per upload: ``file_id, path, xml,
 uploaded_at``.  A path uploaded again is a new version; the current one is
-the latest ``uploaded_at`` (ties to the larger ``file_id``).
+the latest ``uploaded_at`` (ties to the larger ``file_id``).  A dictionary may also
+be a file of its own: :func:`write_dictionary_file` and :func:`read_dictionary_file`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.xmldict import parse_dictionary
 from wordloom.operators.common import check_entity_type
 from wordloom.schemas import ENTITY_TYPES
+from wordloom.session import fresh_dir
 
 
 class DictionaryError(ValueError):
@@ -112,3 +116,48 @@ def load_dictionary(files: DataFrame, path: str, entity_type: str) -> DataFrame:
         raise DictionaryError(f"dictionary {path!r} (file {status[0]['file_id']}) is not well-formed XML")
     entries = flatten_entries(parsed).where(F.col("entity_type") == etype).select("entry_idx", "entry")
     return entries.checkpoint()
+
+
+def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
+    """``entity_type, entry_idx, entry`` for every usable entry of the XML file at ``path``.
+
+    A missing file and one that is not well-formed XML raise :class:`DictionaryError`.
+    """
+    try:
+        files = spark.read.text(path, wholetext=True)
+    except AnalysisException as error:
+        raise DictionaryError(f"no dictionary file at {path!r}") from error
+    parsed = parsed_files(files.select(F.lit(0).cast("bigint").alias("file_id"), F.col("value").alias("xml"))).select("file_id", "parsed").checkpoint()
+    status = [row[0] for row in parsed.select("parsed.malformed").collect()]
+    if not status or any(status):
+        raise DictionaryError(f"dictionary file {path!r} is not well-formed XML")
+    return flatten_entries(parsed).drop("file_id")
+
+
+def _escaped(text: str) -> Column:
+    """XML text that a parser reads back unchanged: markup and line ends become references."""
+    out = F.col(text)
+    for plain, reference in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"), ("\n", "&#10;"), ("\t", "&#9;")):
+        out = F.replace(out, F.lit(plain), F.lit(reference))
+    return out
+
+
+def write_dictionary_file(entries: DataFrame, path: str) -> None:
+    """Write distinct ``entity_type, entry`` pairs as one XML dictionary file, in place of any file at ``path``.
+
+    Entries are sorted by type, so one task writes the file line by line and holds no
+    list of them.  Readers see the old file or the new one, never a part.
+    """
+    spark = entries.sparkSession
+    pairs = entries.select("entity_type", "entry").distinct()
+    lines = pairs.select("entity_type", F.lit(1).alias("part"), F.concat(F.lit("    <entry>"), _escaped("entry"), F.lit("</entry>")).alias("line"))
+    types = pairs.select("entity_type").distinct()
+    opened = types.select("entity_type", F.lit(0), F.concat(F.lit('  <entity id="'), "entity_type", F.lit('">')))
+    closed = types.select("entity_type", F.lit(2), F.lit("  </entity>"))
+    frame = spark.createDataFrame([("", 0, '<?xml version="1.0" encoding="UTF-8"?>'), ("", 1, "<dictionary>"), ("~", 0, "</dictionary>")], lines.schema)
+    folder = fresh_dir(spark, "dictionary_file")
+    rows = lines.union(opened).union(closed).union(frame)
+    rows.repartition(1).sortWithinPartitions("entity_type", "part", "line").select("line").write.text(folder)
+    store, root = fs.FileSystem.from_uri(folder)
+    written = next(f.path for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.startswith("part-"))
+    store.move(written, fs.FileSystem.from_uri(path)[1])
