@@ -22,7 +22,8 @@ COORDINATES = 128
 # The dictionary starts anew after so many bytes of a text, which bounds its memory.
 PIECE_BYTES = 1 << 20
 
-_MULTIPLIERS = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
+# One hash function for each coordinate: an odd factor, modulo 2**32.
+_FACTORS = words.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
 def phrase_ends(piece: bytes) -> np.ndarray:
@@ -55,10 +56,10 @@ def signatures(texts: pa.Array) -> pa.Array:
     filled = [i for i, p in enumerate(phrases) if len(p)]
     out = [b""] * len(phrases)
     if filled:
-        hashes = np.concatenate([phrases[i] for i in filled])
+        hashes = np.concatenate([phrases[i] for i in filled]).astype(np.uint32)
         starts = np.cumsum([0] + [len(phrases[i]) for i in filled[:-1]])
-        least = np.stack([np.minimum.reduceat(hashes * m, starts) for m in _MULTIPLIERS], axis=1)
-        for i, row in zip(filled, (words.mix(least) & np.uint64(0xFFFF)).astype(np.uint16), strict=True):
+        least = np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in _FACTORS], axis=1)
+        for i, row in zip(filled, words.mix(least.astype(np.uint64)).astype(np.uint16), strict=True):
             out[i] = row.tobytes()
     return pa.array(out, type=pa.binary())
 
