@@ -63,7 +63,7 @@ def test_bad_arguments_fail_before_reading(spark):
     with pytest.raises(PatternError):
         match_token_pattern(df, "[lemma:/(open/]")
     with pytest.raises(PatternError):
-        match_token_pattern(df, "/{tag:NP.*}/")
+        match_token_pattern(df, "/(storm|flood[/")
     with pytest.raises(PatternError):
         match_dependency_pattern(df, "{lemma:visit} ??> {}=x")
     with pytest.raises(ValueError):
