@@ -188,3 +188,9 @@ def test_null_and_empty_annotations_give_no_rows(spark):
     assert find_entities(df, "PERSON").count() == 0
     assert match_token_pattern(df, "([ner:PERSON]+)").count() == 0
     assert relations_by_verb(df, "say").count() == 0
+
+
+def test_a_missing_tag_passes_no_test(spark):
+    df = frame(spark, [sent([tok("Ana", "PERSON"), tok("sang", None), tok("well")])])
+    assert rows(match_token_pattern(df, "[!ner:PERSON]"), "match") == [("well",)]
+    assert rows(match_token_pattern(df, "[!ner:PERSON | word:sang]"), "match") == [("sang",), ("well",)]

@@ -378,17 +378,23 @@ def validate_regexes(spark: SparkSession, regexes: list[str]) -> None:
         raise PatternError(f"invalid regular expression in token pattern: {exc}") from None
 
 
-def _pred_sql(p: Pred, t: str) -> str:
+def _test_sql(p: Pred, t: str) -> str:
+    """Test of token ``t``; null where it depends on a missing field."""
     if p.op == "any":
         return "true"
     if p.op == "eq":
-        return f"coalesce({t}.{p.field} = {sql_str(p.value)}, false)"
+        return f"{t}.{p.field} = {sql_str(p.value)}"
     if p.op == "re":
-        return f"coalesce({t}.{p.field} RLIKE {sql_str('^(?:' + p.value + ')$')}, false)"
+        return f"{t}.{p.field} RLIKE {sql_str('^(?:' + p.value + ')$')}"
     if p.op == "not":
-        return f"(NOT {_pred_sql(p.args[0], t)})"
+        return f"(NOT {_test_sql(p.args[0], t)})"
     joiner = " AND " if p.op == "and" else " OR "
-    return "(" + joiner.join(_pred_sql(a, t) for a in p.args) + ")"
+    return "(" + joiner.join(_test_sql(a, t) for a in p.args) + ")"
+
+
+def _pred_sql(p: Pred, t: str) -> str:
+    """Whether token ``t`` passes; a missing field passes no test, negated ones included."""
+    return f"coalesce({_test_sql(p, t)}, false)"
 
 
 def span_sql(tokens: str, start: str, length: str) -> str:
