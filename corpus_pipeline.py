@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Shuffle uniformly into 16 shards of equal size."""
-    return sharding.shuffle_into_shards(docs, 16)
+    """Deal into 16 shards of equal size, each in the order of the curriculum but for a local shuffle."""
+    return sharding.shuffle_into_shards(docs, 16, stretch=sharding.stored_stretches(docs))
 
 
 STAGES = [
