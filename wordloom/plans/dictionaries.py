@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.names import plain_name
 from wordloom.operators.dictionary_match import keyed_entries, match_dictionary
-from wordloom.operators.entities import mention_runs
+from wordloom.operators.entities import entity_runs_sql, mention_runs
+from wordloom.plans.annotation_checks import with_problems
 from wordloom.plans.io import save_and_reload, write_table
 from wordloom.session import fresh_dir, work_dir
 from wordloom.sources import dictionary as D
@@ -91,6 +92,34 @@ def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(posts, ["entity_type", "name"]).select("entity_type", "name", "spelling", "mentions", "posts")
 
 
+def confirmed_hits(posts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per entry found in a text: how many posts hold it, and how many name it as a mention of its type.
+
+    ``posts`` has ``text`` and ``sentences``, a row per post; ``entries`` has distinct
+    ``entity_type, entry``.  A mention confirms an entry whose words it holds side by side,
+    so an entry inside a longer word is a hit without being confirmed.
+    """
+    runs = F.transform(F.expr(entity_runs_sql("sentences")), lambda r: F.struct(r.entity_type.alias("entity_type"), F.concat(F.lit(" "), r.match, F.lit(" ")).alias("words")))
+    hits = match_dictionary(posts.select("text", runs.alias("mentions")), entries.select("entry", F.lit(0).alias("entry_idx")).distinct())
+    words = F.concat(F.lit(" "), F.regexp_replace("entry", r"(?U)\s+", " "), F.lit(" "))
+    typed = hits.select("mentions", F.col("match").alias("entry")).join(entries.select("entity_type", "entry", words.alias("entry_words")), "entry")
+    confirmed = F.exists("mentions", lambda m: (m.entity_type == F.col("entity_type")) & F.contains(m.words, F.col("entry_words")))
+    counts = typed.groupBy("entity_type", "entry").agg(F.count("*").alias("posts"), F.count_if(confirmed).alias("confirmed"))
+    return counts.withColumn("share", F.col("confirmed") / F.col("posts"))
+
+
+def dictionary_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each dictionary entry that posts hold is tagged there as what the dictionary says it is.
+
+    Posts whose annotation does not rebuild their text are left out.
+    """
+    texts = distinct_posts(read_tweets(spark, data_dir).select("tweet_id", "text"), "text")
+    rows = with_problems(read_annotations(spark, data_dir).select("tweet_id", "sentences"), texts)
+    rows = rows.where("NOT arrays_overlap(problems, array('no_post', 'text_mismatch'))")
+    entries = save_and_reload(spark, merged_dictionary(spark, data_dir).select("entity_type", "entry"), "merged_dictionary")
+    return confirmed_hits(distinct_posts(rows, "text", "sentences"), entries)
+
+
 # --- matching posts -------------------------------------------------------------------
 
 def dictionary_entries(spark: SparkSession, data_dir: str, path: str, entity_type: str) -> DataFrame:
