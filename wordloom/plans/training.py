@@ -119,6 +119,6 @@ def train_lemmatizer(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split(spark, data_dir)
     models = train_backoff(train, "lemma", LEMMA_LEVELS)
     features = test.select(*KEY, "word", "lower", "pos")
-    rules = F.expr(lemma_sql("struct(word AS word)", "coalesce(pos, '')"))
+    rules = F.expr(lemma_sql("word", "coalesce(pos, '')"))
     out = apply_backoff(features, models, "lemma", "", LEMMA_LEVELS)
     return out.withColumn("lemma", F.when(F.col("lemma") == "", rules).otherwise(F.col("lemma"))).select(*KEY, "lemma")
