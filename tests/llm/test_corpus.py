@@ -112,6 +112,16 @@ def test_contamination_equals_brute_force(spark, docs, texts):
     assert clean.columns == docs.columns and clean.count() == sum(not r.contaminated for r in found.values())
 
 
+def test_benchmark_items_stay_with_the_texts_that_hold_them(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve"
+    texts = [item, "so one two three four five six seven eight nine ten and on", "nothing of the kind", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    rows = suffix_match.find_contamination(docs, spark.createDataFrame([("a", item)], "item_id string, text string")).collect()
+    assert {r.doc_id: (r.n_hit, r.item_ids, r.longest_match, r.longest_at) for r in rows} == {
+        0: (12, ["a"], 12, 0), 1: (10, ["a"], 10, 1), 2: (0, [], 0, None), 3: (0, [], 0, None),
+    }
+
+
 def test_model_probabilities_add_up_and_beat_word_frequencies(spark, docs, texts):
     rows = {r.doc_id: r for r in kneser_ney.score_held_out(docs).collect()}
     tokens = [(t or "").encode().lower().split() + [None] for t in texts]
