@@ -90,6 +90,16 @@ def test_near_duplicates_against_all_pairs(spark):
         assert math.isclose(s, len(sh[p[0]] & sh[p[1]]) / len(sh[p[0]] | sh[p[1]]))
 
 
+def test_copies_of_a_long_post_pair_up_with_each_other_and_with_near_ones(spark, tmp_path):
+    """Made-up posts: three with one wording, one of them with other spacing, and a retweet."""
+    text = " ".join(f"word{i}" for i in range(30))
+    texts = [text, text, text.replace(" ", "  "), f"RT {text}", "too short", None]
+    columns = [F.col(f.name) if f.name in ("tweet_id", "text") else F.lit(None).cast(f.dataType).alias(f.name) for f in read_tweets(spark, data_dir(SMALL)).schema]
+    spark.createDataFrame(list(enumerate(texts)), "tweet_id bigint, text string").select(*columns).write.parquet(f"{tmp_path}/tweets.parquet")
+    got = {(r.tweet_id_a, r.tweet_id_b): r.similarity for r in posts.near_duplicate_tweets(spark, str(tmp_path)).collect()}
+    assert got == {(a, b): 28 / 29 if b == 3 else 1.0 for a, b in itertools.combinations(range(4), 2)}
+
+
 def _runs(spark, d):
     return mentions.mentions(spark, d).collect()
 
