@@ -272,6 +272,20 @@ def test_a_rare_language_has_its_own_threshold_whatever_the_sample(spark):
     assert perplexity.keep_good_texts(docs, labels, noise=0.0, sample_texts=60).count() == sum(r.kept for r in judged)
 
 
+def test_the_quality_model_learns_from_all_trusted_texts_but_those_for_thresholds(spark, monkeypatch):
+    class Counted(Exception):
+        pass
+
+    def count(texts):
+        raise Counted(texts.count())
+
+    monkeypatch.setattr(kneser_ney, "train", count)
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("a b").alias("text"))
+    with pytest.raises(Counted) as found:
+        perplexity.judge_by_perplexity(docs, docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")))
+    assert abs(found.value.args[0] - 30_000) < 600
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id string, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
