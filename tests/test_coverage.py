@@ -44,6 +44,24 @@ def test_every_post_has_one_sound_annotation(spark):
         assert r.annotator == next((a for a in coverage.ANNOTATORS if (r.tweet_id, a) in given), "own")
 
 
+def test_annotations_are_checked_where_they_lie(spark):
+    rows = [
+        (1, "a", [sentence(("", "Ana", "PERSON"))]), (1, "b", [sentence(("", "Bo", "PERSON"))]), (1, "b", [sentence(("", "Bo", "PERSON"))]),
+        (2, "a", [sentence(("", "Lee", "NAME"))]), (3, "a", [sentence(("", "Lee", None))]), (4, "a", None), (5, "a", None), (None, "a", None),
+        (1, "c", [([("Ana", "", None, None, "O")], [(0, 1, "dep")])]),
+    ]
+    annotations = spark.createDataFrame(rows, f"tweet_id bigint, annotator string, sentences {SENTENCES}")
+    posts = spark.createDataFrame([(1, "Ana \n"), (2, "Lee"), (4, None), (5, " "), (None, "")], "tweet_id bigint, text string")
+    found = annotation_checks.checked_annotations(annotations, posts)
+    gone, off = ["no_post", "text_mismatch"], ["text_mismatch"]
+    assert sorted(((r.tweet_id or 0, r.annotator, r.problems) for r in found.collect())) == [
+        (0, "a", gone), (1, "a", []), (1, "b", off), (1, "b", off), (1, "c", ["bad_edge"]), (2, "a", ["bad_ner"]), (3, "a", gone), (4, "a", off), (5, "a", []),
+    ]
+    assert sorted(map(str, found.collect())) == sorted(map(str, annotation_checks.with_problems(annotations, posts).select(found.columns).collect()))
+    # Neither the join nor anything else moves the annotations between tasks.
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_entries_inside_longer_words_are_not_confirmed(spark):
     posts = [
         (1, [sentence(("", "Kestrel", "ORGANIZATION"), (" ", "Foundation", "ORGANIZATION"), (" ", "pays", "O"))]),
