@@ -167,6 +167,15 @@ def test_mix_meets_targets_and_caps(docs, texts):
     assert sorted(rows) == sorted(curriculum.schedule_documents(docs.repartition(5)).collect())
 
 
+def test_every_copy_has_its_place_in_the_mixed_corpus(docs):
+    rows = curriculum.place_documents(docs.unionByName(docs.limit(3))).collect()
+    planned = curriculum.schedule_documents(docs.unionByName(docs.limit(3))).collect()
+    assert sorted((r.doc_id, r.size, r.taken, r.times) for r in rows) == sorted((r.doc_id, r.size, r.copies * r.size, r.times) for r in planned)
+    order = sorted((place, time) for r in rows for time, place in zip(r.times, r.places, strict=True))
+    assert [place for place, _ in order] == list(range(sum(r.copies for r in planned)))
+    assert [time for _, time in order] == sorted(time for _, time in order) and any(not r.places for r in rows)
+
+
 def test_shards_are_exact_and_complete(docs, texts):
     rows = sharding.shuffle_into_shards(docs, 7).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
