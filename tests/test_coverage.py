@@ -44,6 +44,18 @@ def test_every_post_has_one_sound_annotation(spark):
         assert r.annotator == next((a for a in coverage.ANNOTATORS if (r.tweet_id, a) in given), "own")
 
 
+def test_posts_are_annotated_in_all_partitions(spark, monkeypatch):
+    partitions, annotate = [], coverage.annotate
+
+    def watched(posts, *args, **kwargs):
+        partitions.append(posts.rdd.getNumPartitions())
+        return annotate(posts, *args, **kwargs)
+
+    monkeypatch.setattr(coverage, "annotate", watched)
+    coverage.complete_annotations(spark, data_dir("sf0.001"))
+    assert partitions == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_annotations_are_checked_where_they_lie(spark):
     rows = [
         (1, "a", [sentence(("", "Ana", "PERSON"))]), (1, "b", [sentence(("", "Bo", "PERSON"))]), (1, "b", [sentence(("", "Bo", "PERSON"))]),

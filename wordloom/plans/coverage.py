@@ -19,8 +19,13 @@ OWN = "own"
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post with text.
+
+    Annotating takes much time per byte, so the one shuffle by post keeps all its partitions;
+    adaptive execution would merge them by size.  A second one by the same key would be optimized away.
+    """
     texts = read_tweets(spark, data_dir).select("tweet_id", "text").where(F.col("text").rlike(r"(?U)\S"))
-    return distinct_posts(texts, "text")
+    return distinct_posts(texts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tweet_id"), "text")
 
 
 def complete_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +42,7 @@ def complete_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     best = sound.groupBy("tweet_id").agg(F.min_by(F.struct("annotator", "sentences"), place).alias("best"))
     kept = save_and_reload(spark, normalize_labels(best.select("tweet_id", "best.*")), "sound_annotations")
 
-    # Annotating takes much time per byte, so its posts keep all partitions; adaptive execution would merge them by size.
-    rest = posts.join(kept.select("tweet_id"), "tweet_id", "left_anti").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tweet_id")
+    rest = posts.join(kept.select("tweet_id"), "tweet_id", "left_anti")
     own = annotate(with_known_words(rest, gazetteer_words(spark, data_dir)), "text", "sentences", gazetteer="known")
     shape = schemas.TABLES["tweet_annotations"]["sentences"].dataType
     own = own.select("tweet_id", F.lit(OWN).alias("annotator"), F.col("sentences").cast(shape).alias("sentences"))
